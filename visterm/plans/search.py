@@ -104,6 +104,27 @@ def search_request_batch(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/answers")
 
 
+def trained_codebook_search(
+    spark: SparkSession, tables_dir: str, codebook: str = "vw-k100", out_dir: str | None = None
+) -> DataFrame:
+    """Refine a stored codebook on all descriptors, then answer every request against it.
+
+    The refined fit is written with one snapshot per iteration under
+    ``fit/`` and the answers under ``answers/``; each request is answered
+    against the refined codebook whatever codebook it names.
+    """
+    from visterm.operators import kmeans as K
+    from visterm.plans.training import codebook_frame, stored_codebook
+
+    base = output_dir(spark, out_dir, "trained-search")
+    final, _ = K.fit_lloyd(spark, valid_points(spark, tables_dir), stored_codebook(spark, tables_dir, codebook), f"{base}/fit")
+    words = codebook_frame(spark, final).withColumn("codebook", F.lit(codebook))
+    reqs = distinct_requests(read_table(spark, tables_dir, "search_requests")).withColumn("codebook", F.lit(codebook))
+    answers = answer_requests(spark, reqs, descriptor_sets(spark, tables_dir), words)
+    answers.write.mode("overwrite").parquet(f"{base}/answers")
+    return spark.read.parquet(f"{base}/answers")
+
+
 def search_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct request with its outcome, delivery count and delay.
 
@@ -197,6 +218,32 @@ FROM r JOIN c ON r.image_path = c.image_path AND r.codebook = c.codebook
 """
 )
 
+def _trained_search_sql() -> str:
+    from visterm.plans.training import lloyd_fit_ctes
+
+    return (
+        "WITH "
+        + lloyd_fit_ctes("vw-k100")
+        + """,
+fin AS (SELECT cluster_id, centroid FROM fit WHERE iteration = (SELECT max(iteration) FROM fit)),
+r AS (SELECT DISTINCT request_id, image_path FROM search_requests),
+q AS (SELECT DISTINCT image_path FROM r),
+d AS (SELECT q.image_path, p.pos, w.cluster_id, """
+        + squared_distance_sql("p.vector", "w.centroid")
+        + """ AS dist2
+      FROM q JOIN pts p ON p.file_name = q.image_path, fin w),
+a AS (SELECT image_path, pos, arg_min(cluster_id, (dist2, cluster_id)) AS cluster_id FROM d GROUP BY image_path, pos),
+c AS (SELECT image_path, cluster_id, count(*) AS n FROM a GROUP BY ALL)
+SELECT r.request_id, c.cluster_id, c.n,
+       CAST(row_number() OVER (PARTITION BY r.request_id ORDER BY c.n DESC, c.cluster_id) AS INTEGER) AS rank
+FROM r JOIN c ON r.image_path = c.image_path
+"""
+    )
+
+
+# Requests answered against vw-k100 refined by Lloyd rounds on all descriptors.
+TRAINED_CODEBOOK_SEARCH_SQL = _trained_search_sql()
+
 # Outcome, delivery count and delay of every distinct request.
 SEARCH_REQUEST_OUTCOMES_SQL = (
     "WITH "
