@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def uniform(seed: int, round_no: int, *key: str) -> Column:
-    """A number in (0, 1) from the top 53 bits of a 64-bit hash."""
-    h = F.xxhash64(F.lit(int(seed)), F.lit(int(round_no)), *[F.col(k) for k in key])
+def uniform(seed: int | Column, round_no: int, *key: str) -> Column:
+    """A number in (0, 1) from the top 53 bits of a 64-bit hash of seed, round and key."""
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    h = F.xxhash64(seed_col.cast("long"), F.lit(int(round_no)), *[F.col(k) for k in key])
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
@@ -28,14 +29,23 @@ def take_uniform(points: DataFrame, n: int, seed: int, key: list[str], round_no:
     return points.withColumn("_u", uniform(seed, round_no, *key)).orderBy("_u", *key).limit(n).drop("_u")
 
 
-def weighted_pick(points: DataFrame, weight: str, seed: int, key: list[str], round_no: int = 0) -> DataFrame:
-    """One point drawn with probability proportional to ``weight``; none when all weights are 0.
+def weighted_pick(
+    points: DataFrame,
+    weight: str,
+    seed: int | Column,
+    key: list[str],
+    round_no: int = 0,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """One point drawn with probability proportional to ``weight`` (per ``by`` group when given).
 
-    ``min_by`` is a partial aggregate: each task keeps one candidate, so the
-    draw costs one pass and a shuffle of one row per task.
+    Points of weight 0 are never drawn, and no row comes back when all are 0.
+    ``min_by`` is a partial aggregate: each task keeps one candidate per
+    group, so a draw costs one pass and a shuffle of one row per task.
     """
+    by = by or []
     race = -F.log(uniform(seed, round_no, *key)) / F.col(weight)
-    cols = [c for c in points.columns]
+    cols = [c for c in points.columns if c not in by]
     best = F.min_by(F.struct(*cols), race).alias("best")
-    picked = points.where(F.col(weight) > 0).agg(best)
-    return picked.where(F.col("best").isNotNull()).select("best.*")
+    picked = points.where(F.col(weight) > 0).groupBy(*by).agg(best)
+    return picked.where(F.col("best").isNotNull()).select(*by, "best.*")
