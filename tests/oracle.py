@@ -18,15 +18,13 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v + 0.0
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
+        return _norm(v.tolist())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
@@ -34,15 +32,36 @@ def _norm(v, digits: int):
     return v
 
 
-def normalised(rows, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
+def _coarse(v):
+    """Sort key: floats to 6 significant digits, so rows align despite last-digit noise."""
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def normalised(rows) -> list[tuple]:
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
 
-def assert_matches_sql(df, tables_dir: str, sql: str, digits: int = 6) -> None:
-    """Same column names and the same multiset of rows, floats to ``digits`` places."""
+def assert_matches_sql(df, tables_dir: str, sql: str, rel: float = 1e-9) -> None:
+    """Same column names and the same multiset of rows; floats equal to a relative ``rel``."""
     cols, expected = duck_rows(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = normalised([tuple(r) for r in df.collect()], digits)
-    want = normalised(expected, digits)
+    got = normalised([tuple(r) for r in df.collect()])
+    want = normalised(expected)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
+    assert not bad, bad[:3]

@@ -73,21 +73,21 @@ def collect_codebooks(
 
     ``words`` has ``cluster_id`` and ``centroid`` (and the ``by`` column when
     several codebooks are present).  Malformed centroids are dropped, since a
-    null distance would win every comparison.  The size check runs as one
-    small aggregate before anything is collected.
+    null distance would win every comparison.  The size check is the
+    bounded collect, which fetches at most one row past the bound.
     """
     limit = max_bytes or max_broadcast_bytes(spark)
     cols = ([by] if by else []) + ["cluster_id", "centroid"]
     good = words.select(*cols).where(is_valid_vector("centroid", width)).dropDuplicates(
         ([by] if by else []) + ["cluster_id"]
     )
-    n = good.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    total = int(n) * width * 8
-    # The driver holds every codebook at once; refuse more than it can hold.
-    if total > 16 * limit:
-        raise ValueError(f"codebooks hold {total} bytes of centroids, over the driver bound of {16 * limit}")
+    # The driver holds every codebook at once; one bounded collect checks and fetches them.
+    max_rows = max(1, 16 * limit // (width * 8))
+    rows = good.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"codebooks hold more than {max_rows} centroids, over the driver bound")
     grouped: dict[object, list[tuple[int, list[float]]]] = {}
-    for row in good.collect():
+    for row in rows:
         key = row[by] if by else None
         grouped.setdefault(key, []).append((int(row["cluster_id"]), list(row["centroid"])))
     return {key: Codebook.from_pairs(pairs, width) for key, pairs in grouped.items()}
