@@ -142,3 +142,40 @@ def read_members(spark: SparkSession, fit_dir: str) -> DataFrame:
     return rows.where((F.col("run_id") == F.lit(run[0])) & F.col("file_name").isNotNull()).select(
         "iteration", "cluster_id", "file_name", "n"
     )
+
+
+def read_snapshot_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshots stored as one ``Iteration-NNNNN`` Parquet folder per iteration
+    (``cluster_id, centroid, images, loss``), typed in one scan.
+
+    The iteration comes from each file's folder name and the loss text is read
+    as a double.
+    """
+    df = spark.read.parquet(f"{path.rstrip('/')}/Iteration-*")
+    return df.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"Iteration-(\d+)", 1).cast("int").alias("iteration"),
+        "cluster_id",
+        "centroid",
+        F.col("loss").cast("double").alias("loss"),
+        F.size("images").cast("long").alias("cluster_size"),
+        "images",
+    )
+
+
+def write_snapshot_folder(snapshot: DataFrame, path: str, iteration: int) -> None:
+    """Write one iteration as ``Iteration-NNNNN`` with ``cluster_id, centroid, images, loss`` (loss as text)."""
+    snapshot.select(
+        "cluster_id", "centroid", "images", F.col("loss").cast("string").alias("loss")
+    ).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{iteration_dir_name(iteration)}")
+
+
+def codebook_at(spark: SparkSession, fit_dir: str, iteration: int | None = None) -> DataFrame:
+    """``cluster_id, centroid`` of one iteration of a fit (the last complete one by default).
+
+    Only the id and centroid columns are read; member rows are filtered out
+    in the scan.
+    """
+    fit = read_fit(spark, fit_dir)
+    if iteration is None:
+        iteration = fit.agg(F.max("iteration")).first()[0]
+    return fit.where(F.col("iteration") == F.lit(iteration)).select("cluster_id", "centroid")
