@@ -32,11 +32,15 @@ def test_search_results_text_file(spark, tables_dir, out_dir):
     assert lines == [r["line"] for r in df.orderBy("rank").collect()]
 
 
-def test_search_request_batch_matches_sql(spark, tables_dir):
-    df = search.search_request_batch(spark, tables_dir)
-    assert_matches_sql(df, tables_dir, search.SEARCH_REQUEST_BATCH_SQL)
+def test_search_request_batch_matches_sql(spark, tables_dir, odd_dir):
+    for d in (tables_dir, odd_dir):
+        assert_matches_sql(search.search_request_batch(spark, d), d, search.SEARCH_REQUEST_BATCH_SQL)
 
 
-def test_search_request_outcomes_matches_sql(spark, tables_dir):
-    df = search.search_request_outcomes(spark, tables_dir)
-    assert_matches_sql(df, tables_dir, search.SEARCH_REQUEST_OUTCOMES_SQL)
+def test_search_request_outcomes_matches_sql(spark, tables_dir, odd_dir):
+    for d in (tables_dir, odd_dir):
+        assert_matches_sql(search.search_request_outcomes(spark, d), d, search.SEARCH_REQUEST_OUTCOMES_SQL)
+
+
+def test_rank_query_clusters_on_odd_rows(spark, odd_dir):
+    assert_matches_sql(search.rank_query_clusters(spark, odd_dir), odd_dir, search.RANK_QUERY_CLUSTERS_SQL)

@@ -20,8 +20,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_word_jobs_match_sql(spark, tables_dir, name, job, sql):
-    assert_matches_sql(job(spark, tables_dir), tables_dir, sql)
+def test_word_jobs_match_sql(spark, tables_dir, odd_dir, name, job, sql):
+    for d in (tables_dir, odd_dir):
+        assert_matches_sql(job(spark, d), d, sql)
 
 
 def test_tie_goes_to_lowest_id(spark, tables_dir):
