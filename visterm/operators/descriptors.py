@@ -17,15 +17,15 @@ from visterm.functions.vectors import DESCRIPTOR_WIDTH, is_valid_vector
 def distinct_descriptor_sets(descriptors: DataFrame) -> DataFrame:
     """One row per file name.
 
-    Rows sharing a file name are copies of one descriptor set, so whole-row
-    ``distinct`` keeps one of each.  With grouping keys only and no aggregate
-    buffer, Spark plans it as a hash aggregate with a map-side partial step:
-    a file repeated many times collapses before the shuffle, and nothing is
-    sorted.
+    Rows sharing a file name are copies of one descriptor set, so the name
+    alone decides which rows are repeats.  Keying on the short name is
+    cheaper than hashing whole nested vectors as grouping keys (measured
+    faster), and the map-side partial step collapses a file repeated many
+    times before the shuffle.
     """
     if "fileName" in descriptors.columns and "file_name" not in descriptors.columns:
         descriptors = descriptors.withColumnRenamed("fileName", "file_name")
-    return descriptors.select("file_name", "features").distinct()
+    return descriptors.select("file_name", "features").dropDuplicates(["file_name"])
 
 
 def explode_descriptors(sets: DataFrame, width: int = DESCRIPTOR_WIDTH) -> DataFrame:
