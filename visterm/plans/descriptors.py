@@ -16,12 +16,11 @@ def explode_descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_descriptor_sets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Descriptor sets with a problem; written to a quarantine table when a folder is given."""
+    """Descriptor sets with a problem, written to a quarantine table and read back."""
     bad = validate(descriptor_sets(spark, tables_dir))
-    if out_dir is None:
-        return bad
-    bad.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    path = output_dir(spark, out_dir, "descriptor-quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def numbered_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ def _purity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Loss and purity per fit, iteration and cluster; written as Parquet and CSV when a folder is given."""
+    """Loss and purity per fit, iteration and cluster; written as Parquet and exported as CSV."""
     report = _purity(spark, tables_dir).select("fit", "iteration", "cluster_id", "loss", "cluster_purity")
-    return _write_report(spark, report, out_dir)
+    return _write_report(spark, report, out_dir, "analysis-report")
 
 
 def loss_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,9 +95,9 @@ def _visual(spark: SparkSession, tables_dir: str, weights: list[list[float]]) ->
 
 
 def cluster_visual_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Projected centroid and size per fit, iteration and cluster."""
+    """Projected centroid and size per fit, iteration and cluster; written as Parquet and exported as CSV."""
     weights = P.model_weights(descriptor_model(spark, tables_dir))
-    return _write_report(spark, _visual(spark, tables_dir, weights), out_dir)
+    return _write_report(spark, _visual(spark, tables_dir, weights), out_dir, "visual-report")
 
 
 def cluster_trajectory_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,12 +159,12 @@ def analyze_cluster_history(
     return combined
 
 
-def _write_report(spark: SparkSession, report: DataFrame, out_dir: str | None) -> DataFrame:
-    if out_dir is None:
-        return report
-    report.write.mode("overwrite").parquet(f"{out_dir}/table")
-    written = spark.read.parquet(f"{out_dir}/table")
-    write_csv(written, f"{out_dir}/csv")
+def _write_report(spark: SparkSession, report: DataFrame, out_dir: str | None, name: str = "report") -> DataFrame:
+    """Write a report as Parquet (``table/``) and headed CSV (``csv/``), replacing earlier ones."""
+    base = output_dir(spark, out_dir, name)
+    report.write.mode("overwrite").parquet(f"{base}/table")
+    written = spark.read.parquet(f"{base}/table")
+    write_csv(written, f"{base}/csv")
     return written
 
 

@@ -26,14 +26,15 @@ def build_image_labels(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Label facts, written with both per-image label lists as headed CSV.
 
     Writes ``facts/``, ``super_categories/`` and ``category_names/`` under the
-    output folder, replacing earlier output.  Returns the facts.
+    output folder, replacing earlier output.  The facts are computed once
+    (``table/``) and both lists are built from that table.  Returns the facts.
     """
-    facts = label_facts(spark, tables_dir)
-    if out_dir is not None:
-        base = output_dir(spark, out_dir, "labels")
-        write_csv(facts, f"{base}/facts")
-        write_csv(L.image_label_lists(facts, "super_category"), f"{base}/super_categories")
-        write_csv(L.image_label_lists(facts, "category_name"), f"{base}/category_names")
+    base = output_dir(spark, out_dir, "labels")
+    label_facts(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/table")
+    facts = spark.read.parquet(f"{base}/table")
+    write_csv(facts, f"{base}/facts")
+    write_csv(L.image_label_lists(facts, "super_category"), f"{base}/super_categories")
+    write_csv(L.image_label_lists(facts, "category_name"), f"{base}/category_names")
     return facts
 
 
@@ -56,13 +57,12 @@ def category_image_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annotation_orphans(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Annotations failing a check; written to a quarantine table when a folder is given."""
+    """Annotations failing a check, written to a quarantine table and read back."""
     anns, cats, imgs = _tables(spark, tables_dir)
     bad = L.annotation_orphans(anns, imgs, cats)
-    if out_dir is None:
-        return bad
-    bad.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    path = output_dir(spark, out_dir, "annotation-quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def unlabelled_images(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,16 +92,15 @@ def answer_requests(spark: SparkSession, requests: DataFrame, sets: DataFrame, w
 
 
 def search_request_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every logged request; also writes the unanswered ones with a reason."""
+    """Answer every logged request; writes ``answers/`` and ``unanswered/`` (with the reason)."""
     reqs = distinct_requests(read_table(spark, tables_dir, "search_requests"))
     words = read_table(spark, tables_dir, "visual_words").select("codebook", "cluster_id", "centroid")
     answers = answer_requests(spark, reqs, descriptor_sets(spark, tables_dir), words)
-    if out_dir is None:
-        return answers
-    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
+    base = output_dir(spark, out_dir, "request-answers")
+    answers.write.mode("overwrite").parquet(f"{base}/answers")
     outcomes = search_request_outcomes(spark, tables_dir)
-    outcomes.where(F.col("outcome") != "answered").write.mode("overwrite").parquet(f"{out_dir}/unanswered")
-    return spark.read.parquet(f"{out_dir}/answers")
+    outcomes.where(F.col("outcome") != "answered").write.mode("overwrite").parquet(f"{base}/unanswered")
+    return spark.read.parquet(f"{base}/answers")
 
 
 def trained_codebook_search(
