@@ -7,6 +7,7 @@ aggregate whose partial step runs before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +93,8 @@ def word_document_frequency(spark: SparkSession, tables_dir: str, codebook: str
     a, ids = assigned_points(spark, tables_dir, codebook)
     pairs = a.select("cluster_id", "file_name").distinct()
     per_word = pairs.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("images"))
-    n_files = a.select("file_name").distinct().count()
+    # Every valid point lands in some word, so N needs no assignment pass.
+    n_files = valid_points(spark, tables_dir).select("file_name").distinct().count() if ids else 0
     words = codebook_words(spark, tables_dir, codebook).select("cluster_id").distinct()
     idf = F.when(F.col("images") > 0, F.log(F.lit(float(n_files)) / F.col("images")))
     return words.join(per_word, "cluster_id", "left").select(
@@ -110,7 +112,8 @@ def approx_word_document_frequency(
     exactly from their (word, file) pairs, which are few by definition.
     """
     a, _ = assigned_points(spark, tables_dir, codebook)
-    a = a.select("cluster_id", "file_name")
+    # Two narrow columns, read by the sketch pass and the small-word recount.
+    a = a.select("cluster_id", "file_name").persist(StorageLevel.MEMORY_AND_DISK)
     est = a.groupBy("cluster_id").agg(F.approx_count_distinct("file_name", rsd).alias("images_estimate"))
     small = est.where(F.col("images_estimate") < exact_below).select("cluster_id")
     exact = (
