@@ -59,7 +59,7 @@ def cluster_member_counts(spark: SparkSession, tables_dir: str, codebook: str =
 def lloyd_update_step(spark: SparkSession, tables_dir: str, codebook: str = "vw-k8") -> DataFrame:
     """One Lloyd round from a stored codebook: new centroids, sizes and movement."""
     book = stored_codebook(spark, tables_dir, codebook)
-    results, _ = K.lloyd_round(spark, valid_points(spark, tables_dir), {"step": book})
+    results, _ = K.lloyd_round(spark, K.prepare_points(spark, valid_points(spark, tables_dir)), {"step": book})
     res = results["step"]
     loss = res.loss
     rows = [
