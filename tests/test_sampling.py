@@ -1,4 +1,6 @@
 import math
+
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -114,3 +116,13 @@ def test_train_visual_codebook_converges_or_caps(spark, tables_dir, out_dir):
     losses = {r["iteration"]: r["loss"] for r in df.collect()}
     assert len(its) == 10 or losses[its[-1]] == 0.0
 
+
+
+def test_plus_plus_on_sample_is_repeatable_and_distinct(spark, tables_dir):
+    from visterm.plans.common import valid_points
+
+    pts = valid_points(spark, tables_dir)
+    a = K.plus_plus_on_sample(pts, 10, 4, 500)
+    b = K.plus_plus_on_sample(pts, 10, 4, 500)
+    assert np.array_equal(a.centroids, b.centroids)
+    assert len(np.unique(a.centroids, axis=0)) == 10

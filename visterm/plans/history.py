@@ -15,6 +15,7 @@ from visterm.operators import history as H
 from visterm.operators import pca as P
 from visterm.operators.labels import label_facts
 from visterm.plans.common import output_dir, valid_points
+from visterm.sources.fs import exists
 from visterm.sources.label_files import write_csv
 from visterm.sources.tables import read_table
 
@@ -76,11 +77,8 @@ def distinct_report_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def descriptor_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Load the two-component model from ``model_path`` if it exists there, else fit and save it."""
-    if model_path:
-        try:
-            return P.load_model(spark, model_path).cache()
-        except Exception:
-            pass
+    if model_path and exists(spark, f"{model_path}/_SUCCESS"):
+        return P.load_model(spark, model_path)
     model = P.fit_pca(spark, valid_points(spark, tables_dir))
     if model_path:
         P.save_model(model, model_path)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visterm.functions.vectors import iteration_dir_name
+from visterm.sources.fs import exists
 
 CENTROIDS_SCHEMA = T.StructType(
     [
@@ -44,17 +45,6 @@ RUN_SCHEMA = T.StructType(
 )
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def start_run(spark: SparkSession, fit_dir: str, max_iter: int) -> str:
     """Claim the fit folder for a new run and return its id."""
     run_id = uuid.uuid4().hex

@@ -22,6 +22,7 @@ from visterm.operators.descriptors import distinct_descriptor_sets, explode_desc
 from visterm.operators.labels import distinct_images, image_label_lists
 from visterm.plans.search import answer_requests
 from visterm.plans.words import histograms
+from visterm.sources.fs import exists, hadoop_path, is_dir
 from visterm.sources.tables import read_table, table_path
 
 BATCH_COL = "batch_id"
@@ -30,14 +31,12 @@ BATCH_COL = "batch_id"
 def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream a table in file order.  A table stored as one file is streamed from its folder,
     filtered to that file name, since the file source watches folders."""
-    from visterm.sources.snapshots import _hadoop_path
-
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    p, fs = _hadoop_path(spark, path)
-    if fs.getFileStatus(p).isDirectory():
+    if is_dir(spark, path):
         return reader.parquet(path)
+    p, _ = hadoop_path(spark, path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
@@ -66,8 +65,6 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
 
 
 def _log(spark: SparkSession, path: str) -> DataFrame | None:
-    from visterm.sources.snapshots import exists
-
     return spark.read.parquet(path) if exists(spark, path) else None
 
 
