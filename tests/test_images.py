@@ -132,3 +132,11 @@ def test_extract_and_search_query_image(spark, tables_dir, out_dir):
     assert [r[0] for r in width] == [128]
     ranked = images.search_query_image(spark, tables_dir).collect()
     assert [r["rank"] for r in sorted(ranked, key=lambda r: r["rank"])] == list(range(1, len(ranked) + 1))
+
+
+def test_search_query_image_against_a_fit_snapshot(spark, tables_dir, out_dir):
+    from visterm.plans import training
+
+    training.train_codebook_from_start(spark, tables_dir, codebook="vw-k3", out_dir=f"{out_dir}/fit", max_iter=2)
+    ranked = images.search_query_image(spark, tables_dir, fit_dir=f"{out_dir}/fit", iteration=1).collect()
+    assert ranked and {r["cluster_id"] for r in ranked} <= {0, 1, 2}

@@ -88,7 +88,9 @@ def upsert_image_archive(spark: SparkSession, tables_dir: str, out_dir: str | No
     path with its latest bytes and the number of versions seen.
     """
     path = output_dir(spark, out_dir, "image-archive-log")
-    files = _files(spark, tables_dir).withColumn("batch_date", F.to_date("modification_time"))
+    # The UTC day from epoch microseconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("modification_time") / F.lit(86_400_000_000)).cast("int"))
+    files = _files(spark, tables_dir).withColumn("batch_date", day)
     I.merge_into_archive_log(files, path, "batch_date")
     return I.archive_view(spark.read.parquet(path))
 

@@ -17,6 +17,7 @@ from visterm.operators.images import decode_images, extract_descriptors
 from visterm.operators.search import rank_clusters, word_counts
 from visterm.plans.common import codebook_words, output_dir
 from visterm.sources.images import latest_versions
+from visterm.sources.snapshots import codebook_at
 from visterm.sources.tables import read_table
 
 IMAGE_BATCH_ROWS = 64
@@ -87,12 +88,16 @@ def search_query_image(
     query_path: str | None = None,
     codebook: str = "vw-k100",
     prefix: str = "file:/mnt/share/corpus/val/",
+    fit_dir: str | None = None,
+    iteration: int | None = None,
 ) -> DataFrame:
     """Extract one query image's descriptors on an executor and rank the words they fall into.
 
     Without ``query_path`` the query is the first file under ``prefix`` (its
-    latest version).  An image that does not decode or has no keypoints gives
-    no rows.
+    latest version).  The words are the stored codebook ``codebook``, or, with
+    ``fit_dir``, one iteration of a fit written by the training jobs (its last
+    complete one by default).  An image that does not decode or has no
+    keypoints gives no rows.
     """
     latest = archived(spark, tables_dir)
     if query_path is None:
@@ -100,5 +105,6 @@ def search_query_image(
         query_path = first
     one = latest.where(F.col("path") == F.lit(query_path)).select(F.col("path").alias("file_name"), "content")
     described = extract_descriptors(one).where(F.col("reason").isNull()).select("file_name", "features")
-    assigned = assign_to_codebook(spark, explode_descriptors(described), codebook_words(spark, tables_dir, codebook))
+    words = codebook_at(spark, fit_dir, iteration) if fit_dir else codebook_words(spark, tables_dir, codebook)
+    assigned = assign_to_codebook(spark, explode_descriptors(described), words)
     return rank_clusters(word_counts(assigned, []), []).select("cluster_id", "n", "rank")
