@@ -84,3 +84,15 @@ def test_analyze_cluster_history_writes_reports(spark, tables_dir, out_dir):
     assert df.count() == history.history(spark, tables_dir).count()
     assert spark.read.parquet(f"{out_dir}/visual/table").count() == df.count()
     assert spark.read.parquet(f"{out_dir}/analysis/table").count() == df.count()
+
+
+def test_select_report_frame_equals_visual_row(spark, tables_dir):
+    frame = history.select_report_frame(spark, tables_dir, iteration=1).collect()
+    assert len(frame) == 1
+    r = frame[0]
+    visual = history.cluster_visual_report(spark, tables_dir)
+    same = visual.where(
+        (F.col("fit") == r["fit"]) & (F.col("iteration") == 1) & (F.col("cluster_id") == r["cluster_id"])
+    ).collect()
+    assert len(same) == 1
+    assert abs(same[0]["component1"] - r["component1"]) < 1e-9 and same[0]["cluster_size"] == r["cluster_size"]

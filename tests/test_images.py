@@ -140,3 +140,25 @@ def test_search_query_image_against_a_fit_snapshot(spark, tables_dir, out_dir):
     training.train_codebook_from_start(spark, tables_dir, codebook="vw-k3", out_dir=f"{out_dir}/fit", max_iter=2)
     ranked = images.search_query_image(spark, tables_dir, fit_dir=f"{out_dir}/fit", iteration=1).collect()
     assert ranked and {r["cluster_id"] for r in ranked} <= {0, 1, 2}
+
+
+def test_search_query_image_matches_brute_force(spark, tables_dir):
+    _, latest = duck_rows(
+        tables_dir,
+        "SELECT path, arg_max(content, modification_time) FROM image_files"
+        " WHERE starts_with(path, 'file:/mnt/share/corpus/val/') GROUP BY path ORDER BY path LIMIT 1",
+    )
+    path, content = latest[0]
+    _, cb = duck_rows(tables_dir, "SELECT cluster_id, centroid FROM visual_words WHERE codebook = 'vw-k100' ORDER BY cluster_id")
+    ids = np.array([c for c, _ in cb])
+    cents = np.array([v for _, v in cb])
+    img, _ = decode_gray(content)
+    d = sift.extract(img)
+    counts = {}
+    for v in d:
+        dist = ((cents - v) ** 2).sum(axis=1)
+        cid = int(ids[np.flatnonzero(dist == dist.min())[0]])
+        counts[cid] = counts.get(cid, 0) + 1
+    want = sorted(counts.items(), key=lambda t: (-t[1], t[0]))
+    got = [(r["cluster_id"], r["n"]) for r in sorted(images.search_query_image(spark, tables_dir).collect(), key=lambda r: r["rank"])]
+    assert got == want

@@ -126,3 +126,12 @@ def test_plus_plus_on_sample_is_repeatable_and_distinct(spark, tables_dir):
     b = K.plus_plus_on_sample(pts, 10, 4, 500)
     assert np.array_equal(a.centroids, b.centroids)
     assert len(np.unique(a.centroids, axis=0)) == 10
+
+
+def test_plus_plus_ignores_partitioning(spark, tables_dir):
+    from visterm.plans.common import valid_points
+
+    pts = valid_points(spark, tables_dir)
+    a = K.init_plus_plus(spark, pts, 4, 11)
+    b = K.init_plus_plus(spark, pts.repartition(7), 4, 11)
+    assert np.array_equal(a.centroids, b.centroids)
