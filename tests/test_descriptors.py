@@ -1,7 +1,7 @@
 import pytest
 
 from oracle import assert_matches_sql, duck_rows
-from visterm.plans import descriptors, search, training
+from visterm.plans import descriptors, search
 
 CASES = [
     ("explode_descriptors", descriptors.explode_descriptors, descriptors.EXPLODE_DESCRIPTORS_SQL),
