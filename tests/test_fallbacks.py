@@ -1,0 +1,30 @@
+"""The paths taken beyond the size bounds give the same answers as the normal ones."""
+
+import numpy as np
+
+from oracle import assert_matches_sql
+from visterm.operators import kmeans as K
+from visterm.operators.assign import MAX_BROADCAST_BYTES_CONF
+from visterm.plans import search, training, words
+from visterm.plans.common import valid_points
+
+
+def test_sharded_codebook_assignment(spark, tables_dir):
+    spark.conf.set(MAX_BROADCAST_BYTES_CONF, str(16 * 128 * 8))
+    try:
+        assert_matches_sql(words.assign_nearest_word(spark, tables_dir), tables_dir, words.ASSIGN_NEAREST_WORD_SQL)
+        assert_matches_sql(search.search_request_batch(spark, tables_dir), tables_dir, search.SEARCH_REQUEST_BATCH_SQL)
+    finally:
+        spark.conf.unset(MAX_BROADCAST_BYTES_CONF)
+
+
+def test_partials_reduced_by_spark(spark, tables_dir, monkeypatch):
+    pts = K.prepare_points(spark, valid_points(spark, tables_dir))
+    book = training.stored_codebook(spark, tables_dir, "vw-k8")
+    local, _ = K.lloyd_round(spark, pts, {"b": book})
+    monkeypatch.setattr(K, "_DRIVER_REDUCE_BYTES", 0)
+    remote, _ = K.lloyd_round(spark, pts, {"b": book})
+    a, b = local["b"], remote["b"]
+    assert np.array_equal(a.sizes, b.sizes)
+    assert np.allclose(a.new.centroids, b.new.centroids, rtol=1e-12, atol=0)
+    assert np.allclose(a.sse, b.sse, rtol=1e-12)
