@@ -21,9 +21,14 @@ def distinct_image_categories(annotations: DataFrame) -> DataFrame:
     )
 
 
-def distinct_images(images: DataFrame) -> DataFrame:
-    """One row per image id: rows sharing an id are copies."""
-    return images.dropDuplicates(["image_id"])
+def distinct_images(images: DataFrame, columns: tuple[str, ...] = ("image_id", "file_name", "split")) -> DataFrame:
+    """One row per image id, with ``columns``.
+
+    Rows sharing an id are copies, so ``distinct`` over the wanted columns
+    keeps one of each; with grouping keys only it is a hash aggregate, and
+    every use of the same columns shares one plan.
+    """
+    return images.select(*columns).distinct()
 
 
 def label_facts(annotations: DataFrame, categories: DataFrame, images: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def label_facts(annotations: DataFrame, categories: DataFrame, images: DataFrame
     """
     pairs = distinct_image_categories(annotations)
     cats = categories.select("category_id", "super_category", "category_name")
-    imgs = distinct_images(images).select("image_id", F.col("file_name").alias("image_path"))
+    imgs = distinct_images(images, ("image_id", "file_name")).withColumnRenamed("file_name", "image_path")
     return pairs.join(cats, "category_id").join(imgs, "image_id").select(
         "image_id", "category_id", "super_category", "category_name", "image_path"
     )
@@ -56,7 +61,8 @@ def image_label_lists(facts: DataFrame, label: str) -> DataFrame:
 
 def category_image_counts(annotations: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category: distinct annotations and distinct images carrying it; 0 and 0 when none."""
-    anns = annotations.where(F.col("category_id").isNotNull()).dropDuplicates(["annotation_id"])
+    # Rows sharing an annotation id are copies: distinct over the used columns keeps one.
+    anns = annotations.where(F.col("category_id").isNotNull()).select("annotation_id", "image_id", "category_id").distinct()
     per_cat = anns.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("annotations"), F.countDistinct("image_id").alias("images")
     )
@@ -75,7 +81,7 @@ def category_image_counts(annotations: DataFrame, categories: DataFrame) -> Data
 
 def annotation_orphans(annotations: DataFrame, images: DataFrame, categories: DataFrame) -> DataFrame:
     """Annotations no label can come from, with the first failing check."""
-    anns = annotations.dropDuplicates(["annotation_id"]).select("annotation_id", "image_id", "category_id")
+    anns = annotations.select("annotation_id", "image_id", "category_id").distinct()
     cats = categories.select("category_id", F.lit(True).alias("_cat"))
     imgs = images.select("image_id").distinct().withColumn("_img", F.lit(True))
     checked = anns.join(cats, "category_id", "left").join(imgs, "image_id", "left")
@@ -97,4 +103,4 @@ def unlabelled_images(images: DataFrame, annotations: DataFrame, categories: Dat
         .join(categories.select("category_id"), "category_id", "left_semi")
         .select("image_id")
     )
-    return distinct_images(images).join(labelled, "image_id", "left_anti").select("image_id", "file_name", "split")
+    return distinct_images(images).join(labelled, "image_id", "left_anti")

@@ -28,7 +28,7 @@ def list_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         _files(spark, tables_dir)
         .select("path", "modification_time", "length")
-        .dropDuplicates(["path", "modification_time"])
+        .distinct()
     )
 
 

@@ -33,7 +33,7 @@ def image_features(spark: SparkSession, tables_dir: str, codebook: str) -> DataF
     books = collect_codebooks(spark, codebook_words(spark, tables_dir, codebook))
     ids = [int(x) for x in books[None].ids]
     pts = valid_points(spark, tables_dir).withColumn("base", file_basename("file_name"))
-    imgs = distinct_images(read_table(spark, tables_dir, "images")).select("image_id", "file_name", "split")
+    imgs = distinct_images(read_table(spark, tables_dir, "images"))
     pts = pts.join(imgs.select("image_id", F.col("file_name").alias("base")), "base")
     assigned = assign_points(spark, pts, books, key_cols=["file_name", "pos", "image_id"])
     words = assigned.groupBy("image_id", "cluster_id").agg(F.count(F.lit(1)).alias("n"))

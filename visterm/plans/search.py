@@ -63,8 +63,13 @@ def write_search_results_text(
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Requests sharing an id are re-deliveries of one request."""
-    return requests.dropDuplicates(["request_id"])
+    """``request_id, image_path, codebook`` once per request.
+
+    Rows sharing an id are re-deliveries of one request, so ``distinct`` keeps
+    one; it plans as a hash aggregate, and every branch that reads the
+    requests shares that one plan and its shuffle.
+    """
+    return requests.select("request_id", "image_path", "codebook").distinct()
 
 
 def answer_requests(spark: SparkSession, requests: DataFrame, sets: DataFrame, words: DataFrame) -> DataFrame:
@@ -131,12 +136,9 @@ def search_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     no valid descriptor, else ``answered``.
     """
     raw = read_table(spark, tables_dir, "search_requests")
-    reqs = raw.groupBy("request_id").agg(
-        F.any_value("codebook").alias("codebook"),
-        F.any_value("image_path").alias("image_path"),
-        F.count(F.lit(1)).cast("int").alias("delivered"),
-        F.any_value("requested_at").alias("requested_at"),
-        F.any_value("received_at").alias("received_at"),
+    # Re-deliveries are copies, so grouping on all columns counts them per id.
+    reqs = raw.groupBy("request_id", "codebook", "image_path", "requested_at", "received_at").agg(
+        F.count(F.lit(1)).cast("int").alias("delivered")
     )
     known = read_table(spark, tables_dir, "visual_words").select("codebook").distinct().withColumn("_cb", F.lit(True))
     sets = descriptor_sets(spark, tables_dir)

@@ -162,8 +162,8 @@ def stream_label_lists(spark: SparkSession, tables_dir: str, out_dir: str, check
     pair log, so a repeated annotation, whenever it arrives, changes nothing.
     """
     categories = read_table(spark, tables_dir, "categories").select("category_id", "super_category", "category_name")
-    images = distinct_images(read_table(spark, tables_dir, "images")).select(
-        "image_id", F.col("file_name").alias("image_path")
+    images = distinct_images(read_table(spark, tables_dir, "images"), ("image_id", "file_name")).withColumnRenamed(
+        "file_name", "image_path"
     )
     pairs_path, lists_path = f"{out_dir}/pairs", f"{out_dir}/lists"
     stream = _stream(spark, tables_dir, "annotations")
