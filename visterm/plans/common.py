@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +50,15 @@ def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def smallest_file_with_points(points: DataFrame) -> str | None:
     """Byte-wise smallest file name that has at least one valid point."""
     return points.agg(F.min("file_name").alias("f")).first()["f"]
+
+
+def run_concurrently(*jobs: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions from separate threads and wait for all of them.
+
+    Spark schedules jobs from several threads at once, so small writes that
+    would leave cores idle one after another share the cluster instead.
+    The first failure is raised after every job has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs)), thread_name_prefix="visterm-job") as pool:
+        futures = [pool.submit(job) for job in jobs]
+    return [f.result() for f in futures]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visterm.operators import history as H
 from visterm.operators import pca as P
 from visterm.operators.labels import label_facts
-from visterm.plans.common import output_dir, valid_points
+from visterm.plans.common import output_dir, run_concurrently, valid_points
 from visterm.sources.fs import exists
 from visterm.sources.label_files import write_csv
 from visterm.sources.tables import read_table
@@ -146,13 +146,11 @@ def analyze_cluster_history(
     )
     scored.write.mode("overwrite").parquet(f"{base}/combined")
     combined = spark.read.parquet(f"{base}/combined")
-    _write_report(
-        spark,
-        combined.select("fit", "iteration", "cluster_id", "component1", "component2", "cluster_size"),
-        f"{base}/visual",
-    )
-    _write_report(
-        spark, combined.select("fit", "iteration", "cluster_id", "loss", "cluster_purity"), f"{base}/analysis"
+    visual = combined.select("fit", "iteration", "cluster_id", "component1", "component2", "cluster_size")
+    analysis = combined.select("fit", "iteration", "cluster_id", "loss", "cluster_purity")
+    run_concurrently(
+        lambda: _write_report(spark, visual, f"{base}/visual"),
+        lambda: _write_report(spark, analysis, f"{base}/analysis"),
     )
     return combined
 

@@ -21,6 +21,7 @@ from visterm.plans.common import (
     codebook_words,
     descriptor_sets,
     output_dir,
+    run_concurrently,
     smallest_file_with_points,
     squared_distance_sql,
     valid_points,
@@ -102,9 +103,11 @@ def search_request_batch(spark: SparkSession, tables_dir: str, out_dir: str | No
     words = read_table(spark, tables_dir, "visual_words").select("codebook", "cluster_id", "centroid")
     answers = answer_requests(spark, reqs, descriptor_sets(spark, tables_dir), words)
     base = output_dir(spark, out_dir, "request-answers")
-    answers.write.mode("overwrite").parquet(f"{base}/answers")
-    outcomes = search_request_outcomes(spark, tables_dir)
-    outcomes.where(F.col("outcome") != "answered").write.mode("overwrite").parquet(f"{base}/unanswered")
+    unanswered = search_request_outcomes(spark, tables_dir).where(F.col("outcome") != "answered")
+    run_concurrently(
+        lambda: answers.write.mode("overwrite").parquet(f"{base}/answers"),
+        lambda: unanswered.write.mode("overwrite").parquet(f"{base}/unanswered"),
+    )
     return spark.read.parquet(f"{base}/answers")
 
 
