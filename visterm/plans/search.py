@@ -80,12 +80,20 @@ def answer_requests(spark: SparkSession, requests: DataFrame, sets: DataFrame, w
     distinct descriptor sets; ``words`` has ``codebook, cluster_id, centroid``.
     Only codebooks that some request names are collected and broadcast.
     """
+    paths = requests.select(F.col("image_path").alias("file_name")).distinct()
+    query_points = explode_descriptors(sets.join(paths, "file_name", "left_semi"))
+    return answer_requests_from_points(spark, requests, query_points, words)
+
+
+def answer_requests_from_points(
+    spark: SparkSession, requests: DataFrame, points: DataFrame, words: DataFrame
+) -> DataFrame:
+    """As :func:`answer_requests`, from valid points ``file_name, pos, vector`` of the query images."""
     reqs = requests.select("request_id", "image_path", "codebook")
     pairs = reqs.select("image_path", "codebook").distinct()
     wanted = pairs.select("codebook").distinct()
     used_words = words.join(wanted, "codebook", "left_semi")
-    query_sets = sets.join(pairs.select(F.col("image_path").alias("file_name")).distinct(), "file_name", "left_semi")
-    pts = explode_descriptors(query_sets).join(pairs, F.col("file_name") == F.col("image_path"))
+    pts = points.join(pairs, F.col("file_name") == F.col("image_path"))
     assigned = assign_to_codebook(
         spark,
         pts.select("image_path", "codebook", "pos", "vector"),

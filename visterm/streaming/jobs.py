@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from visterm.operators.assign import assign_points, collect_codebooks
 from visterm.operators.descriptors import distinct_descriptor_sets, explode_descriptors
 from visterm.operators.labels import distinct_images, image_label_lists
-from visterm.plans.search import answer_requests
+from visterm.plans.search import answer_requests_from_points
 from visterm.plans.words import histograms
 from visterm.sources.fs import exists, hadoop_path, is_dir
 from visterm.sources.tables import read_table, table_path
@@ -71,19 +71,47 @@ def _log(spark: SparkSession, path: str) -> DataFrame | None:
 # -- search requests ---------------------------------------------------------
 
 
+POINT_BUCKETS = 256
+
+
+def bucket_of(col: str, buckets: int = POINT_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def write_bucketed_points(points: DataFrame, path: str, buckets: int = POINT_BUCKETS) -> None:
+    """Store points partitioned by a hash bucket of the file name, so lookups by file read few folders."""
+    points.withColumn("bucket", bucket_of("file_name", buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        path
+    )
+
+
+def points_for_files(spark: SparkSession, path: str, files: DataFrame, buckets: int = POINT_BUCKETS) -> DataFrame:
+    """Points of the files named in ``files`` (column ``file_name``), reading only their buckets."""
+    wanted = [r[0] for r in files.select(bucket_of("file_name", buckets)).distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col("bucket").isin(wanted))
+    return stored.join(files.distinct(), "file_name", "left_semi").select("file_name", "pos", "vector")
+
+
 def search_request_stream(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Answer requests as they arrive; a request id is answered once across restarts.
 
     Re-deliveries are dropped by streaming de-duplication on ``request_id``,
     whose state is kept in the checkpoint.  No watermark is set, so late
-    requests are answered, never dropped.
+    requests are answered, never dropped.  The static descriptors are
+    de-duplicated and flattened once, stored in file-name buckets next to the
+    results, and each micro-batch reads only the buckets of the images it asks
+    about.
     """
+    points_path = f"{out_dir}_points"
     sets = distinct_descriptor_sets(read_table(spark, tables_dir, "descriptors"))
+    write_bucketed_points(explode_descriptors(sets), points_path)
     words = read_table(spark, tables_dir, "visual_words").select("codebook", "cluster_id", "centroid")
     stream = _stream(spark, tables_dir, "search_requests").dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, epoch: int) -> None:
-        write_batch(answer_requests(spark, batch, sets, words), out_dir, epoch)
+        files = batch.select(F.col("image_path").alias("file_name"))
+        pts = points_for_files(spark, points_path, files)
+        write_batch(answer_requests_from_points(spark, batch, pts, words), out_dir, epoch)
 
     run_until_caught_up(stream, process, checkpoint)
     log = _log(spark, out_dir)
