@@ -25,3 +25,38 @@ def test_stream_word_histograms_equals_batch(spark, odd_dir, out_dir):
 def test_stream_label_lists_equals_batch(spark, odd_dir, out_dir):
     df = streams.stream_label_lists(spark, odd_dir, out_dir=out_dir)
     assert_matches_sql(df, odd_dir, labels.IMAGE_SUPER_CATEGORY_LISTS_SQL)
+
+
+def _split_tables(spark, src, dst, streamed, parts=3):
+    """Copy the tables, writing ``streamed`` as several files so it arrives in several micro-batches."""
+    from pyspark.sql import functions as F
+
+    from visterm.sources.tables import IMAGE_TABLES, read_table, table_path
+
+    for name in IMAGE_TABLES:
+        df = read_table(spark, src, name)
+        if name == streamed:
+            df.withColumn("_part", F.monotonically_increasing_id() % parts).repartition(parts, "_part").drop(
+                "_part"
+            ).write.parquet(table_path(dst, name))
+        else:
+            df.write.parquet(table_path(dst, name))
+
+
+def test_label_lists_across_batches_and_restarts(spark, odd_dir, out_dir):
+    import glob
+
+    tables = f"{out_dir}/tables"
+    _split_tables(spark, odd_dir, tables, "annotations")
+    assert len(glob.glob(f"{tables}/annotations.parquet/part-*")) == 3
+    first = streams.stream_label_lists(spark, tables, out_dir=f"{out_dir}/s")
+    assert_matches_sql(first, odd_dir, labels.IMAGE_SUPER_CATEGORY_LISTS_SQL)
+    again = streams.stream_label_lists(spark, tables, out_dir=f"{out_dir}/s")
+    assert_matches_sql(again, odd_dir, labels.IMAGE_SUPER_CATEGORY_LISTS_SQL)
+
+
+def test_request_stream_across_batches_answers_once(spark, odd_dir, out_dir):
+    tables = f"{out_dir}/tables"
+    _split_tables(spark, odd_dir, tables, "search_requests")
+    df = streams.search_request_stream(spark, tables, out_dir=f"{out_dir}/s")
+    assert_matches_sql(df, odd_dir, search.SEARCH_REQUEST_BATCH_SQL)

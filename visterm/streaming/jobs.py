@@ -7,7 +7,8 @@ an epoch after a failure the replay replaces exactly what the first attempt
 wrote: no answer is lost or repeated.  Offsets (and, where a job keeps one,
 the de-duplication state) live in the checkpoint folder, so a restart resumes
 where the last committed epoch ended.  The result tables are logs; the
-``*_view`` functions collapse a log to one row per key.
+``*_view`` functions collapse a log to one row per key.  Label lists keep
+keyed streaming state instead (``applyInPandasWithState``).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from visterm.operators.assign import assign_points, collect_codebooks
 from visterm.operators.descriptors import distinct_descriptor_sets, explode_descriptors
-from visterm.operators.labels import distinct_images, image_label_lists
+from visterm.operators.labels import distinct_images
 from visterm.plans.search import answer_requests_from_points
 from visterm.plans.words import histograms
 from visterm.sources.fs import exists, hadoop_path, is_dir
@@ -51,10 +52,13 @@ def write_batch(df: DataFrame, path: str, epoch: int) -> None:
     )
 
 
-def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_caught_up(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+) -> None:
     """Process everything available now, then stop; a later call resumes from the checkpoint."""
     query = (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -182,32 +186,59 @@ def histogram_view(log: DataFrame) -> DataFrame:
 # -- label lists -------------------------------------------------------------
 
 
+LABEL_STATE_SCHEMA = "category_ids array<bigint>, image_ids array<bigint>, labels array<string>"
+LABEL_OUT_SCHEMA = "image_path string, super_category string"
+
+
+def _update_label_list(key, frames, state):
+    """Fold new facts of one image file into its state and emit the file's current list."""
+    import pandas as pd
+
+    facts = {}
+    if state.exists:
+        cats, imgs, labels = state.get
+        facts = {(int(c), int(i)): lab for c, i, lab in zip(cats, imgs, labels)}
+    for pdf in frames:
+        for c, i, lab in zip(pdf["category_id"], pdf["image_id"], pdf["super_category"]):
+            facts[(int(c), int(i))] = lab
+    ordered = sorted(facts)
+    state.update(([c for c, _ in ordered], [i for _, i in ordered], [facts[k] for k in ordered]))
+    yield pd.DataFrame({"image_path": [key[0]], "super_category": [",".join(facts[k] for k in ordered)]})
+
+
 def stream_label_lists(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep per-image super-category lists current as annotations arrive.
 
-    Each batch appends its distinct (image, category) pairs to a pair log,
-    then recomputes the lists of the image files it touches from the whole
-    pair log, so a repeated annotation, whenever it arrives, changes nothing.
+    Annotations are joined to the static category and image tables as they
+    stream in, grouped by image file, and folded into keyed streaming state:
+    each file keeps its distinct (category, image) facts, at most one per
+    category and image record, so a repeated annotation, whenever it arrives,
+    changes nothing.  Each micro-batch emits the updated lists of the files it
+    touched; the state lives in the checkpoint and survives restarts.
     """
-    categories = read_table(spark, tables_dir, "categories").select("category_id", "super_category", "category_name")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    categories = read_table(spark, tables_dir, "categories").select("category_id", "super_category")
     images = distinct_images(read_table(spark, tables_dir, "images"), ("image_id", "file_name")).withColumnRenamed(
         "file_name", "image_path"
     )
-    pairs_path, lists_path = f"{out_dir}/pairs", f"{out_dir}/lists"
-    stream = _stream(spark, tables_dir, "annotations")
+    facts = (
+        _stream(spark, tables_dir, "annotations")
+        .where(F.col("category_id").isNotNull())
+        .select("image_id", "category_id")
+        .join(categories, "category_id")
+        .join(images, "image_id")
+    )
+    lists = facts.groupBy("image_path").applyInPandasWithState(
+        _update_label_list, LABEL_OUT_SCHEMA, LABEL_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
 
     def process(batch: DataFrame, epoch: int) -> None:
-        pairs = batch.where(F.col("category_id").isNotNull()).select("image_id", "category_id").dropDuplicates()
-        write_batch(pairs, pairs_path, epoch)
-        touched = pairs.select("image_id").distinct().join(images, "image_id").select("image_path").distinct()
-        affected = images.join(touched, "image_path", "left_semi")
-        all_pairs = spark.read.parquet(pairs_path).select("image_id", "category_id").dropDuplicates()
-        facts = all_pairs.join(affected, "image_id").join(categories, "category_id")
-        write_batch(image_label_lists(facts, "super_category"), lists_path, epoch)
+        write_batch(batch, out_dir, epoch)
 
-    run_until_caught_up(stream, process, checkpoint)
-    log = _log(spark, lists_path)
+    run_until_caught_up(lists, process, checkpoint, output_mode="update")
+    log = _log(spark, out_dir)
     if log is None:
-        return spark.createDataFrame([], "image_path string, super_category string")
+        return spark.createDataFrame([], LABEL_OUT_SCHEMA)
     latest = F.max_by(F.col("super_category"), F.col(BATCH_COL))
     return log.groupBy("image_path").agg(latest.alias("super_category"))
