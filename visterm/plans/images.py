@@ -38,9 +38,16 @@ def small_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS):
 
 
 def archived(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each path's latest version: ``path, length, content``."""
+    """Each path's latest version: ``path, length, content``, spread for CPU-bound work.
+
+    Decoding and extraction cost CPU per image, not per byte, so partitions
+    are sized by count: the files are hash-partitioned by path into a fixed
+    number of partitions, which AQE does not merge by byte size, and the
+    latest-version aggregate reuses that partitioning (one shuffle).
+    """
+    parts = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     files = read_table(spark, tables_dir, "image_files").select("path", "modification_time", "length", "content")
-    return latest_versions(files, ["length", "content"])
+    return latest_versions(files.repartition(parts, "path"), ["length", "content"])
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
