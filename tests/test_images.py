@@ -162,3 +162,17 @@ def test_search_query_image_matches_brute_force(spark, tables_dir):
     want = sorted(counts.items(), key=lambda t: (-t[1], t[0]))
     got = [(r["cluster_id"], r["n"]) for r in sorted(images.search_query_image(spark, tables_dir).collect(), key=lambda r: r["rank"])]
     assert got == want
+
+
+def test_batched_descriptors_equal_single_keypoint_form():
+    g = _blobs(5)
+    pyr = sift._scale_space(g.astype(float) / 255)
+    for octave, s in ((0, 1), (1, 2)):
+        gy, gx = np.gradient(pyr[octave][s])
+        mag, ang = np.hypot(gx, gy), np.arctan2(gy, gx) % (2 * np.pi)
+        scale = sift.SIGMA * 2 ** (s / sift.SCALES_PER_OCTAVE)
+        h, w = mag.shape
+        pts = [(2, 2, 0.1), (h // 2, w // 3, 1.7), (h - 2, w - 3, 4.4), (h // 3, w - 1, 6.0)]
+        batched = sift._descriptors(mag, ang, pts, scale)
+        single = np.array([sift._descriptor(mag, ang, y, x, scale, t) for y, x, t in pts])
+        assert np.array_equal(batched, single)
