@@ -20,6 +20,8 @@ def build_session(
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run
     time; the session time zone is UTC because all stored times are UTC.
+    Partitioned writers set their own overwrite mode per write, so the
+    session's defaults for other writes are left alone.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,7 +32,11 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (request ids, per-file label facts) grows with the data;
+        # RocksDB keeps it on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
