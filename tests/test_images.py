@@ -176,3 +176,26 @@ def test_batched_descriptors_equal_single_keypoint_form():
         batched = sift._descriptors(mag, ang, pts, scale)
         single = np.array([sift._descriptor(mag, ang, y, x, scale, t) for y, x, t in pts])
         assert np.array_equal(batched, single)
+
+
+def test_image_files_from_storage_to_gray(spark, out_dir):
+    import os
+
+    from visterm.operators.images import decode_images
+    from visterm.sources import images as I
+
+    folder = f"{out_dir}/incoming"
+    os.makedirs(folder)
+    px = np.array([[0, 64], [128, 255]], np.uint8)
+    open(f"{folder}/a.png", "wb").write(make_png(px, 0))
+    # made-up broken and empty files for the test
+    open(f"{folder}/b.jpg", "wb").write(b"not an image at all")
+    open(f"{folder}/c.png", "wb").write(b"")
+    files = I.scan_binary_files(spark, folder, min_partitions=2)
+    assert files.rdd.getNumPartitions() >= 2
+    names = sorted(os.path.basename(r["path"]) for r in files.collect())
+    assert names == ["a.png", "b.jpg"]  # the binary source does not list empty files
+    assert I.pack_archive(files, f"{out_dir}/archive", min_partitions=2) == 2
+    decoded = {os.path.basename(r["file_name"]): r for r in decode_images(I.read_archive(spark, f"{out_dir}/archive")).collect()}
+    assert bytes(decoded["a.png"]["pixels"]) == px.tobytes() and decoded["a.png"]["reason"] is None
+    assert decoded["b.jpg"]["pixels"] is None and decoded["b.jpg"]["reason"]
