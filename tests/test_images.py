@@ -199,3 +199,16 @@ def test_image_files_from_storage_to_gray(spark, out_dir):
     decoded = {os.path.basename(r["file_name"]): r for r in decode_images(I.read_archive(spark, f"{out_dir}/archive")).collect()}
     assert bytes(decoded["a.png"]["pixels"]) == px.tobytes() and decoded["a.png"]["reason"] is None
     assert decoded["b.jpg"]["pixels"] is None and decoded["b.jpg"]["reason"]
+
+
+def test_batched_orientations_equal_single_keypoint_form():
+    g = _blobs(6)
+    pyr = sift._scale_space(g.astype(float) / 255)
+    gy, gx = np.gradient(pyr[1][1])
+    mag, ang = np.hypot(gx, gy), np.arctan2(gy, gx) % (2 * np.pi)
+    scale = sift.SIGMA * 2 ** (1 / sift.SCALES_PER_OCTAVE)
+    pts = [(y, x) for y in range(1, mag.shape[0] - 1, 5) for x in range(1, mag.shape[1] - 1, 6)]
+    batched = sift._orientations_batch(mag, ang, pts, scale)
+    single = [(y, x, t) for y, x in pts for t in sift._orientations(mag, ang, y, x, scale)]
+    assert [(y, x) for y, x, _ in batched] == [(y, x) for y, x, _ in single]
+    assert np.allclose([t for *_, t in batched], [t for *_, t in single], atol=1e-12)
