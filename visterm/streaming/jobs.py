@@ -83,10 +83,14 @@ def bucket_of(col: str, buckets: int = POINT_BUCKETS):
 
 
 def write_bucketed_points(points: DataFrame, path: str, buckets: int = POINT_BUCKETS) -> None:
-    """Store points partitioned by a hash bucket of the file name, so lookups by file read few folders."""
-    points.withColumn("bucket", bucket_of("file_name", buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-        path
-    )
+    """Store points partitioned by a hash bucket of the file name, so lookups by file read few folders.
+
+    Each bucket is written by one task (one file per bucket).  A bucket holds
+    about 1/``buckets`` of the files, and one file's points come from a
+    single descriptor set, so no key can overload a bucket.
+    """
+    bucketed = points.withColumn("bucket", bucket_of("file_name", buckets))
+    bucketed.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def points_for_files(spark: SparkSession, path: str, files: DataFrame, buckets: int = POINT_BUCKETS) -> DataFrame:
