@@ -132,7 +132,10 @@ def trained_codebook_search(
     from visterm.plans.training import codebook_frame, stored_codebook
 
     base = output_dir(spark, out_dir, "trained-search")
-    final, _ = K.fit_lloyd(spark, valid_points(spark, tables_dir), stored_codebook(spark, tables_dir, codebook), f"{base}/fit")
+    final, _ = K.fit_lloyd(
+        spark, valid_points(spark, tables_dir), stored_codebook(spark, tables_dir, codebook), f"{base}/fit",
+        files_colocated=True,
+    )
     words = codebook_frame(spark, final).withColumn("codebook", F.lit(codebook))
     reqs = distinct_requests(read_table(spark, tables_dir, "search_requests")).withColumn("codebook", F.lit(codebook))
     answers = answer_requests(spark, reqs, descriptor_sets(spark, tables_dir), words)
