@@ -74,3 +74,13 @@ def components(edges: DataFrame) -> DataFrame:
             )
         state = now
         edges = saved(_small_star(_large_star(edges)))
+
+
+#: Rows of a side table up to which it is sent to every task.
+SMALL_ROWS = 100_000
+
+
+def with_small(df: DataFrame, side: DataFrame, on: Column) -> DataFrame:
+    """Inner join with a side table that is normally small: sent to every task if its counted rows allow, else shuffled."""
+    side = saved(side)
+    return df.join(F.broadcast(side) if side.count() <= SMALL_ROWS else side, on)

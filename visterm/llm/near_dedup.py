@@ -120,9 +120,10 @@ def _alike(rows: np.ndarray, region: np.ndarray, agreeing: int) -> Iterator[tupl
 
 def _neighbours(agreeing: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None or table.num_rows < 2:
+        held = list(batches)
+        if sum(len(b) for b in held) < 2:
             return
+        table = pa.Table.from_batches(held)
         ids = table.column("doc_id").to_numpy()
         tree = table.column("tree").to_numpy()
         rows = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
