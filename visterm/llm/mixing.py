@@ -81,3 +81,17 @@ def copies_to_take(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
     return with_small(placed, side, F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", "source_size", "target", (crossed(place + 1) - crossed(place)).alias("copies")
     )
+
+
+def take_mix(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
+    """The mix itself: every document as often as ``copies_to_take`` says, with all its columns.
+
+    Rows that repeat an id are taken equally often, the mean of their draws rounded.
+    """
+    drawn = (
+        copies_to_take(docs.select("doc_id", "text", "source"), seed, **targets)
+        .groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
+        .where("_copies > 0").withColumnRenamed("doc_id", "_id")
+    )
+    met = docs.join(drawn.hint("shuffle_hash"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
+    return met.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

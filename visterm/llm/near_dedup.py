@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visterm.llm.frames import components, saved
@@ -260,3 +260,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     )
     alone = profiled.where("doc_id is null or n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id; all columns stay.
+
+    Of rows that repeat an id, one stays.  Rows without an id all stay.
+    """
+    dropped = near_duplicates(docs.select("doc_id", "text"), percent, shingle_words).where("not kept").select("doc_id").distinct()
+    rest = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    return rest.withColumn("_turn", turn).where("_turn = 1 or doc_id is null").select(*docs.columns)

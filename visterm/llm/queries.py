@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visterm.llm import fingerprint, hilbert, mixing, near_dedup, quality
+from visterm.llm import fingerprint, hilbert, licenses, line_dedup, mixing, near_dedup, private_data, quality, secrets, spans
+from visterm.llm.byte_bpe import ByteBPE
 from visterm.sources.tables import read_table
 
 
@@ -16,6 +19,16 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of the byte-level BPE ids of every text, and of what they decode to."""
+    bpe = ByteBPE(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """24 shards of equal row counts along a Hilbert curve through language, source and size."""
     placed = hilbert.hilbert_shards(read_table(spark, tables_dir, "documents"), 24)
@@ -24,17 +37,61 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that repeats an earlier line of any document, exactly or up to one word."""
+    return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("line")
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their five-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), percent=85)
 
 
+def _same(kind: int, found: Column) -> Column:
+    return F.when(found == kind, found)
+
+
+def _kind_counts(found: str, names: tuple[str, ...]) -> list[Column]:
+    kinds = F.transform(found, lambda span: span["kind"])
+    return [F.size(F.array_compact(F.transform(kinds, partial(_same, k)))).cast("long").alias(f"n_{name}") for k, name in enumerate(names)]
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every text."""
+    found = private_data.find_private_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *_kind_counts("base", private_data.KINDS[:4]),
+        F.sha2(spans.listed(F.col("base"), private_data.KINDS), 256).alias("base_sha256"),
+        spans.listed(F.concat("base", "added"), private_data.KINDS).alias("spans"),
+    )
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document, sources weighing 3, 1, 2 in turn."""
     mixed = mixing.copies_to_take(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License mentions and notices in every text."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", F.size("starts").cast("long").alias("n_base"),
+        F.array_min("starts").alias("first_word"), F.array_max("starts").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of secrets in every text, encoded ones included."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *_kind_counts("base", secrets.KINDS[:3]),
+        F.sha2(spans.listed(F.col("base"), secrets.KINDS), 256).alias("base_sha256"),
+        spans.listed(F.concat("base", "added"), secrets.KINDS).alias("spans"),
+    )
+
+
 def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every text, and whether it passes the quality rules of its language and source."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
