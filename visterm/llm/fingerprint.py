@@ -8,12 +8,14 @@ that differ little; equal texts have equal digests.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from visterm.llm.words import slices
 
@@ -48,6 +50,17 @@ def _digits(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[:, 0].astype(int), quarters.reshape(len(column), -1).astype(np.int8)
 
 
+@F.arrow_udf(BinaryType())
+def packed(text: pa.Array) -> pa.Array:
+    """Texts compressed for the way through a shuffle."""
+    return pa.array([zlib.compress(t.as_buffer(), 1) for t in text], pa.binary())
+
+
+@F.arrow_udf(StringType())
+def unpacked(data: pa.Array) -> pa.Array:
+    return pa.array([zlib.decompress(d.as_buffer()).decode() for d in data], pa.string())
+
+
 @F.arrow_udf(DoubleType())
 def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     """1 for equal fingerprints down to 0 for the largest possible difference."""
@@ -122,10 +135,11 @@ def edited_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat an id are all returned.  An empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(texts.withColumn("fingerprint", fingerprint("text")), "text", "fingerprint")
+    small = texts.select("doc_id", packed("text").alias("packed"), fingerprint("text").alias("fingerprint"))
+    paired = with_next(small, "packed", "fingerprint").withColumn("text", unpacked("packed")).withColumn("_text", unpacked("next.packed"))
     n_chars = F.length("text").cast("long")
     third = F.floor(n_chars / 3).cast("int")
-    edited = F.concat(F.col("text").substr(F.lit(1), n_chars.cast("int") - third), F.col("next.text").substr(F.lit(1), third))
+    edited = F.concat(F.col("text").substr(F.lit(1), n_chars.cast("int") - third), F.col("_text").substr(F.lit(1), third))
     return (
         paired.select("doc_id", n_chars.alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("_next"))
         .withColumn("edited_fingerprint", fingerprint("edited"))
