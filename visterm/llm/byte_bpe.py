@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1 << 19
+#: Distinct words whose ids a Python worker remembers, from the first it meets; it merges others each time.
+REMEMBERED_WORDS = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,15 +63,29 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(ids)
 
 
+class _Words(dict):
+    """Ids of words as bytes of 32-bit numbers, merged when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(merge_word(word.encode(), self.ranks), dtype=np.int32).tobytes()
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
 class Vocabulary:
     """Ranks of byte pieces, and the words encoded so far.  A Python worker keeps its copy from task to task."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pieces = [b""] * (max(ranks.values()) + 1)
+        self.pieces = np.full(max(ranks.values()) + 1, b"", dtype=object)
         for piece, rank in ranks.items():
             self.pieces[rank] = piece
-        self.encode_word = lru_cache(maxsize=REMEMBERED_WORDS)(lambda word: merge_word(word.encode(), ranks))
+        self.words = _Words(ranks)
 
     def __reduce__(self):
         return Vocabulary, (self.ranks,)
@@ -90,15 +103,10 @@ class ByteBPE:
 
         @F.arrow_udf(ArrayType(IntegerType(), containsNull=False))
         def ids(texts: pa.Array) -> pa.Array:
-            encode_word, split = vocabulary.value.encode_word, regex.compile(SPLIT).findall
-            rows, ends = [np.zeros(0, dtype=np.int32)], [0]
-            for text in texts:
-                own: list[int] = []
-                for word in split(text.as_py() or ""):
-                    own += encode_word(word)
-                rows.append(np.array(own, dtype=np.int32))
-                ends.append(ends[-1] + len(own))
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows)))
+            encode_word, split = vocabulary.value.words.__getitem__, regex.compile(SPLIT).findall
+            rows = [b"".join(map(encode_word, split(text.as_py() or ""))) for text in texts]
+            ends = np.cumsum([0, *[len(row) // 4 for row in rows]], dtype=np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
 
         return ids(text)
 
@@ -108,7 +116,7 @@ class ByteBPE:
 
         @F.arrow_udf(BinaryType())
         def joined(rows: pa.Array) -> pa.Array:
-            pieces = vocabulary.value.pieces
-            return pa.array([b"".join([pieces[i] for i in row.as_py() or ()]) for row in rows], pa.binary())
+            pieces, ids, ends = vocabulary.value.pieces, rows.values.to_numpy(), rows.offsets.to_numpy()
+            return pa.array([b"".join(pieces[ids[a:b]].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
         return joined(ids)
