@@ -96,3 +96,11 @@ def test_select_report_frame_equals_visual_row(spark, tables_dir):
     ).collect()
     assert len(same) == 1
     assert abs(same[0]["component1"] - r["component1"]) < 1e-9 and same[0]["cluster_size"] == r["cluster_size"]
+
+
+def test_reports_refit_the_projection_for_other_tables(spark, tables_dir, odd_dir, out_dir):
+    history.analyze_cluster_history(spark, odd_dir, out_dir=out_dir)
+    again = {tuple(r) for r in history.analyze_cluster_history(spark, tables_dir, out_dir=out_dir).select("fit", "iteration", "cluster_id", "component1").collect()}
+    weights = history.P.model_weights(history.descriptor_model(spark, tables_dir))
+    fresh = {(r["fit"], r["iteration"], r["cluster_id"]): r["component1"] for r in history._visual(spark, tables_dir, weights).collect()}
+    assert again and all(abs(fresh[f, i, c] - x) < 1e-6 for f, i, c, x in again)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oracle import duck_rows
 from visterm.functions import sift
 from visterm.functions.png import decode_gray, luma
+from visterm.operators.images import decode_images
 from visterm.plans import images
 
 
@@ -212,3 +213,19 @@ def test_batched_orientations_equal_single_keypoint_form():
     single = [(y, x, t) for y, x in pts for t in sift._orientations(mag, ang, y, x, scale)]
     assert [(y, x) for y, x, _ in batched] == [(y, x) for y, x, _ in single]
     assert np.allclose([t for *_, t in batched], [t for *_, t in single], atol=1e-12)
+
+
+def test_inconsistent_png_is_set_aside_by_the_job(spark):
+    """Made-up files with valid checksums but a short header chunk, and a palette of odd length."""
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    header = struct.pack(">IIBBBBB", 1, 1, 8, 3, 0, 0, 0)
+    data = chunk(b"IDAT", zlib.compress(b"\0\0")) + chunk(b"IEND", b"")
+    files = [
+        ("short.png", bytearray(b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header[:10]) + data)),
+        ("palette.png", bytearray(b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"PLTE", b"12345") + data)),
+    ]
+    got = decode_images(spark.createDataFrame(files, "path string, content binary")).collect()
+    assert len(got) == 2 and all(r["pixels"] is None and r["reason"].startswith("bad PNG stream") for r in got)

@@ -107,7 +107,13 @@ def nearest(points: np.ndarray, book: Codebook) -> tuple[np.ndarray, np.ndarray]
         x = points[i : i + step_m]
         for j in range(0, book.k, step_k):
             c = book.centroids[j : j + step_k]
-            d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+            # A matrix product finds the candidates; those within its rounding error of the best are measured exactly.
+            squares = (c**2).sum(axis=1)
+            rough = squares - 2 * (x @ c.T)
+            slack = 1e-9 * (1 + squares.max() + (x**2).sum(axis=1))
+            row, col = np.nonzero(rough <= (rough.min(axis=1) + slack)[:, None])
+            d = np.full(rough.shape, np.inf)
+            d[row, col] = ((x[row] - c[col]) ** 2).sum(axis=1)
             arg = d.argmin(axis=1)
             val = d[np.arange(d.shape[0]), arg]
             better = val < best_d[i : i + step_m]

@@ -137,9 +137,11 @@ def analyze_cluster_history(
 
     The visual report (``visual/``) and the analysis report (``analysis/``)
     are written as Parquet and exported as headed CSV, replacing earlier ones.
+    The projection is fitted on the folder's own descriptors, unless
+    ``model_path`` names a stored model.
     """
     base = output_dir(spark, out_dir, "cluster-reports")
-    model = descriptor_model(spark, tables_dir, model_path or f"{base}/model")
+    model = descriptor_model(spark, tables_dir, model_path)
     weights = P.model_weights(model)
     scored = P.project(_purity(spark, tables_dir), weights).select(
         "fit", "iteration", "cluster_id", "cluster_size", "cluster_purity", "loss", "component1", "component2"
