@@ -57,8 +57,14 @@ def packed(text: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(StringType())
-def unpacked(data: pa.Array) -> pa.Array:
-    return pa.array([zlib.decompress(d.as_buffer()).decode() for d in data], pa.string())
+def spliced(one: pa.Array, following: pa.Array) -> pa.Array:
+    """Packed texts ``one`` with their last third replaced by as much from the start of ``following``."""
+    out = []
+    for a, b in zip(one, following):
+        text, other = zlib.decompress(a.as_buffer()).decode(), zlib.decompress(b.as_buffer()).decode()
+        third = len(text) // 3
+        out.append(text[: len(text) - third] + other[:third])
+    return pa.array(out, pa.string())
 
 
 @F.arrow_udf(DoubleType())
@@ -135,13 +141,12 @@ def edited_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat an id are all returned.  An empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    small = texts.select("doc_id", packed("text").alias("packed"), fingerprint("text").alias("fingerprint"))
-    paired = with_next(small, "packed", "fingerprint").withColumn("text", unpacked("packed")).withColumn("_text", unpacked("next.packed"))
-    n_chars = F.length("text").cast("long")
-    third = F.floor(n_chars / 3).cast("int")
-    edited = F.concat(F.col("text").substr(F.lit(1), n_chars.cast("int") - third), F.col("_text").substr(F.lit(1), third))
+    small = texts.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), packed("text").alias("packed"), fingerprint("text").alias("fingerprint")
+    )
     return (
-        paired.select("doc_id", n_chars.alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("_next"))
+        with_next(small, "packed", "fingerprint")
+        .select("doc_id", "n_chars", spliced("packed", "next.packed").alias("edited"), "fingerprint", F.col("next.fingerprint").alias("_next"))
         .withColumn("edited_fingerprint", fingerprint("edited"))
         .withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
         .withColumn("near_next", likeness("fingerprint", "_next"))
