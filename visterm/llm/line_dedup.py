@@ -47,13 +47,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     return words.select(
         "id", "line_no", n.alias("n"), F.xxhash64("words").alias("line"), F.xxhash64(F.lit(7), "words").alias("check"),
-        F.array(*halves(n), *halves(n + 1)).alias("halves"),
+        *[half.alias(f"half{i}") for i, half in enumerate([*halves(n), *halves(n + 1)])],
     )
 
 
 def _sharing_half(lines: DataFrame) -> DataFrame:
     """The lines with a half that another line has too."""
-    halves = lines.select("line", F.explode("halves").alias("half"))
+    halves = lines.select("line", F.explode(F.array(*[f"half{i}" for i in range(4)])).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
     return halves.join(shared, "half").select("line").distinct()
 
@@ -98,10 +98,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     occurrences = saved(_lines(docs))
     place = F.struct("id", "line_no")
-    lines = saved(
-        occurrences.groupBy("line", "check", "n").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves"))
-    )
-    wanted = lines.join(_sharing_half(lines), "line").groupBy("first.id").agg(F.collect_list(F.struct("first.line_no", "line")).alias("wanted"))
+    lines = occurrences.groupBy("line", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+    wanted = lines.join(_sharing_half(occurrences), "line").groupBy("first.id").agg(F.collect_list(F.struct("first.line_no", "line")).alias("wanted"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), F.split("text", "\n").alias("lines"))
     candidates = saved(
         texts.join(wanted.hint("shuffle_hash"), "id")
