@@ -60,21 +60,21 @@ def _sharing_half(lines: DataFrame) -> DataFrame:
 
 def _variants(lines: DataFrame) -> DataFrame:
     """Keys of every line with each word left out, and of the line itself as the variant of one with a word more."""
-    word = lines.select("line", "id", "line_no", F.size("words").alias("n"), F.posexplode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("at", "word"))
+    word = lines.select("line", F.size("words").alias("n"), F.posexplode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("at", "word"))
     upto = Window.partitionBy("line").orderBy("at")
     whole = Window.partitionBy("line")
     # Words hash with their distance from the line's start, and from its end; the last row stands for the gap after all words.
     from_start = F.when(F.col("word").isNotNull(), F.xxhash64("word", "at")).otherwise(F.lit(0))
     from_end = F.when(F.col("word").isNotNull(), F.xxhash64("word", F.col("at") - F.col("n"))).otherwise(F.lit(0))
     summed = word.select(
-        "line", "id", "line_no", "n", "at", from_start.alias("s"), from_end.alias("e"),
+        "line", "n", "at", from_start.alias("s"), from_end.alias("e"),
         F.bit_xor(from_start).over(upto).alias("start"),
         F.bit_xor(from_end).over(upto).bitwiseXOR(F.bit_xor(from_end).over(whole)).alias("end"),
     )
     left, right = F.col("start").bitwiseXOR(F.col("s")), F.col("end").bitwiseXOR(F.col("e"))
     without = F.when(F.col("at") < F.col("n"), F.xxhash64("n", "at", left, "end"))
     gap = F.xxhash64(F.col("n") + 1, "at", left, right)
-    return summed.select("line", "id", "line_no", "at", F.explode(F.array(without, gap)).alias("key")).where("key is not null")
+    return summed.select("line", "at", F.explode(F.array(without, gap)).alias("key")).where("key is not null")
 
 
 def _one_word_apart(a: Column, b: Column, at: Column) -> Column:
@@ -109,10 +109,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["line"])
     )
     keys = _variants(candidates)
-    heads = keys.groupBy("key").agg(F.min(F.struct("id", "line_no", "line")).alias("head"), F.max("line").alias("high"), F.min("line").alias("low"))
+    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key")
+    met = keys.join(shared, "key").join(candidates.select("line", place.alias("place")), "line")
+    heads = met.groupBy("key").agg(F.min(F.struct("place", "line")).alias("head"))
     pairs = (
-        keys.join(heads.where("low <> high").select("key", "head"), "key")
-        .where(F.struct("head.id", "head.line_no") < F.struct("id", "line_no"))
+        met.join(heads, "key")
+        .where(F.col("head.place") < F.col("place"))
         .groupBy("line").agg(F.min(F.struct("head", "at")).alias("best"))
         .select("line", F.col("best.head.line").alias("earlier"), "best.at")
     )
