@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visterm.session import checkpoint_root
+from visterm.session import checkpoint_root, scratch_path
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -18,6 +18,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As ``saved``, but through a Parquet table, which takes less room for many rows of numbers and for lists of words."""
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ranked(df: DataFrame, *order: Column) -> DataFrame:
     """Add ``rank``, each row's 0-based position in the total order ``order``.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visterm.llm.frames import saved
+from visterm.llm.frames import written
 
 #: Shorter lines say too little to be called copies.
 MIN_WORDS = 8
@@ -37,23 +37,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     words = lines.select("id", "line_no", line_words(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
     n = F.size("words")
 
-    def halves(length: Column) -> list[Column]:
-        """Keys of the first and last half, as for a line whose longer like has ``length`` words."""
-        half = F.floor(length / 2).cast("int")
-        return [
-            F.xxhash64(F.lit(0), length, F.slice("words", F.lit(1), half)),
-            F.xxhash64(F.lit(1), length, F.slice("words", n - half + 1, half)),
-        ]
+    def halves(longer: Column) -> list[Column]:
+        """Keys of the first and last half, next to a like so that the longer of both has ``longer`` words."""
+        half = F.floor(longer / 2).cast("int")
+        return [F.xxhash64(F.lit(0), F.slice("words", F.lit(1), half)), F.xxhash64(F.lit(1), F.slice("words", n - half + 1, half))]
 
     return words.select(
         "id", "line_no", n.alias("n"), F.xxhash64("words").alias("line"), F.xxhash64(F.lit(7), "words").alias("check"),
-        *[half.alias(f"half{i}") for i, half in enumerate([*halves(n), *halves(n + 1)])],
+        F.array_distinct(F.array(*halves(n), *halves(n + 1))).alias("halves"),
     )
 
 
 def _sharing_half(lines: DataFrame) -> DataFrame:
     """The lines with a half that another line has too."""
-    halves = lines.select("line", F.explode(F.array(*[f"half{i}" for i in range(4)])).alias("half"))
+    halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
     return halves.join(shared, "half").select("line").distinct()
 
@@ -96,12 +93,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     between words does not count; lines under ``MIN_WORDS`` words, null and
     empty texts are left alone.  An empty table gives an empty result.
     """
-    occurrences = saved(_lines(docs))
+    occurrences = written(_lines(docs))
     place = F.struct("id", "line_no")
     lines = occurrences.groupBy("line", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
     wanted = lines.join(_sharing_half(occurrences), "line").groupBy("first.id").agg(F.collect_list(F.struct("first.line_no", "line")).alias("wanted"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), F.split("text", "\n").alias("lines"))
-    candidates = saved(
+    candidates = written(
         texts.join(wanted.hint("shuffle_hash"), "id")
         .select("id", F.inline(F.transform("wanted", lambda w: F.struct(w["line_no"].alias("line_no"), w["line"].alias("line"), F.get("lines", w["line_no"]).alias("text")))))
         .select("id", "line_no", "line", line_words(F.col("text")).alias("words"))
@@ -109,7 +106,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["line"])
     )
     keys = _variants(candidates)
-    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key")
+    # A line with a word twice in a row counts twice under one key; then it meets only itself.
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     met = keys.join(shared, "key").join(candidates.select("line", place.alias("place")), "line")
     heads = met.groupBy("key").agg(F.min(F.struct("place", "line")).alias("head"))
     pairs = (
