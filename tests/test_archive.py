@@ -32,3 +32,8 @@ def test_upsert_is_idempotent(spark, tables_dir, out_dir):
     assert_matches_sql(df, tables_dir, archive.UPSERT_IMAGE_ARCHIVE_SQL)
     again = archive.upsert_image_archive(spark, tables_dir, out_dir=f"{out_dir}/log")
     assert_matches_sql(again, tables_dir, archive.UPSERT_IMAGE_ARCHIVE_SQL)
+
+
+def test_packing_reports_the_number_of_files(spark, tables_dir, tmp_path):
+    packed = archive.pack_image_archive(spark, tables_dir, str(tmp_path / "archive"))
+    assert [r["images"] for r in spark.read.parquet(str(tmp_path / "archive-summary")).collect()] == [packed.count()]

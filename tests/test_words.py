@@ -79,3 +79,10 @@ def test_pca_model_and_projection(spark, tables_dir, out_dir):
     w = np.array([r["weights"] for r in approx]).T
     s = np.linalg.svd(vecs.T @ w, compute_uv=False)
     assert np.arccos(np.clip(s.min(), -1, 1)) < 0.1
+
+
+def test_vectors_do_not_shuffle_before_assignment(spark, tables_dir):
+    for job in (words.cluster_sizes, words.cluster_member_counts, words.image_word_histograms):
+        plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+        aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+        assert aggregates and not any("features" in line or "vector" in line for line in aggregates)

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from visterm.functions.vectors import DESCRIPTOR_WIDTH, is_valid_vector
 
 
+def named_descriptor_sets(descriptors: DataFrame) -> DataFrame:
+    """``file_name, features`` of a descriptors table, which may call the first ``fileName``; repeated rows stay."""
+    if "fileName" in descriptors.columns and "file_name" not in descriptors.columns:
+        descriptors = descriptors.withColumnRenamed("fileName", "file_name")
+    return descriptors.select("file_name", "features")
+
+
 def distinct_descriptor_sets(descriptors: DataFrame) -> DataFrame:
     """One row per file name.
 
@@ -23,9 +30,7 @@ def distinct_descriptor_sets(descriptors: DataFrame) -> DataFrame:
     faster), and the map-side partial step collapses a file repeated many
     times before the shuffle.
     """
-    if "fileName" in descriptors.columns and "file_name" not in descriptors.columns:
-        descriptors = descriptors.withColumnRenamed("fileName", "file_name")
-    return descriptors.select("file_name", "features").dropDuplicates(["file_name"])
+    return named_descriptor_sets(descriptors).dropDuplicates(["file_name"])
 
 
 def explode_descriptors(sets: DataFrame, width: int = DESCRIPTOR_WIDTH) -> DataFrame:
@@ -63,9 +68,3 @@ def validate_descriptor_sets(sets: DataFrame, width: int = DESCRIPTOR_WIDTH) ->
         sets.select("file_name", problem.alias("problem"), bad_count.cast("int").alias("n_bad"))
         .where(F.col("problem").isNotNull())
     )
-
-
-def valid_descriptor_sets(sets: DataFrame, width: int = DESCRIPTOR_WIDTH) -> DataFrame:
-    """Descriptor sets reduced to their valid entries; sets left empty are dropped."""
-    kept = sets.select("file_name", F.filter("features", lambda v: is_valid_vector(v, width)).alias("features"))
-    return kept.where(F.size("features") > 0)

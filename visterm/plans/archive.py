@@ -17,9 +17,14 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_image_archive(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, min_partitions: int = 32
 ) -> DataFrame:
-    """Pack each path's latest bytes into the archive table and return it."""
+    """Pack each path's latest bytes into the archive table and return it.
+
+    The number of archived files is written next to the archive, as a table
+    with the suffix ``-summary``.
+    """
     path = output_dir(spark, out_dir, "image-archive")
-    I.pack_archive(_files(spark, tables_dir), path, min_partitions)
+    archived = I.pack_archive(_files(spark, tables_dir), path, min_partitions)
+    spark.createDataFrame([(archived,)], "images long").coalesce(1).write.mode("overwrite").parquet(f"{path}-summary")
     return I.read_archive(spark, path)
 
 

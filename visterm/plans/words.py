@@ -7,7 +7,6 @@ aggregate whose partial step runs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,18 +15,31 @@ from visterm.operators import kmeans as K
 from visterm.operators import pca as P
 from visterm.operators.ann import assign_approximate
 from visterm.operators.assign import assign_points, collect_codebooks
+from visterm.operators.descriptors import explode_descriptors, named_descriptor_sets
 from visterm.operators.history import image_label_occurrences
 from visterm.plans.common import VALID_POINTS_SQL, codebook_words, output_dir, squared_distance_sql, valid_points
 from visterm.plans.history import facts
 from visterm.plans.training import stored_codebook
+from visterm.sources.tables import read_table
 
 
-def assigned_points(spark: SparkSession, tables_dir: str, codebook: str) -> tuple[DataFrame, list[int]]:
-    """Points with ``cluster_id, dist2`` against ``codebook``, and the codebook's ids in order."""
+def _assigned_rows(spark: SparkSession, tables_dir: str, codebook: str) -> tuple[DataFrame, list[int]]:
+    """As :func:`assigned_points`, with the points of repeated rows repeated; nothing shuffles."""
     books = collect_codebooks(spark, codebook_words(spark, tables_dir, codebook))
-    pts = valid_points(spark, tables_dir)
+    pts = explode_descriptors(named_descriptor_sets(read_table(spark, tables_dir, "descriptors")))
     ids = [int(x) for x in books[None].ids] if None in books else []
-    return assign_points(spark, pts, books, key_cols=["file_name", "pos"]), ids
+    assigned = assign_points(spark, pts, books, key_cols=["file_name", "pos"])
+    return assigned.select("file_name", "pos", "cluster_id", "dist2"), ids
+
+
+def assigned_points(spark: SparkSession, tables_dir: str, codebook: str) -> tuple[DataFrame, list[int]]:
+    """``file_name, pos, cluster_id, dist2`` of every point against ``codebook``, and the codebook's ids in order.
+
+    Points are assigned where they are read, and repeats are dropped from the
+    narrow result, so vectors never shuffle.
+    """
+    assigned, ids = _assigned_rows(spark, tables_dir, codebook)
+    return assigned.dropDuplicates(["file_name", "pos"]), ids
 
 
 def load_codebook(spark: SparkSession, tables_dir: str, codebook: str = "vw-k100") -> DataFrame:
@@ -103,28 +115,16 @@ def word_document_frequency(spark: SparkSession, tables_dir: str, codebook: str
 
 
 def approx_word_document_frequency(
-    spark: SparkSession, tables_dir: str, codebook: str = "vw-k100", rsd: float = 0.01, exact_below: int = 200
+    spark: SparkSession, tables_dir: str, codebook: str = "vw-k100", log_entries: int = 14
 ) -> DataFrame:
     """Per used visual word, an estimate of the images containing it.
 
-    HyperLogLog++ sketches (relative error ``rsd``) keep memory per word
-    fixed.  Words whose estimate is under ``exact_below`` are recounted
-    exactly from their (word, file) pairs, which are few by definition.
+    A theta sketch per word keeps up to about ``2 ** log_entries`` file
+    hashes: smaller counts are exact, larger ones estimated, all in one pass.
     """
-    a, _ = assigned_points(spark, tables_dir, codebook)
-    # Two narrow columns, read by the sketch pass and the small-word recount.
-    a = a.select("cluster_id", "file_name").persist(StorageLevel.MEMORY_AND_DISK)
-    est = a.groupBy("cluster_id").agg(F.approx_count_distinct("file_name", rsd).alias("images_estimate"))
-    small = est.where(F.col("images_estimate") < exact_below).select("cluster_id")
-    exact = (
-        a.join(F.broadcast(small), "cluster_id", "left_semi")
-        .distinct()
-        .groupBy("cluster_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "cluster_id", "left").select(
-        "cluster_id", F.coalesce("exact", "images_estimate").cast("long").alias("images_estimate")
-    )
+    a, _ = _assigned_rows(spark, tables_dir, codebook)
+    images = F.theta_sketch_estimate(F.theta_sketch_agg("file_name", log_entries))
+    return a.groupBy("cluster_id").agg(images.cast("long").alias("images_estimate"))
 
 
 def word_label_profile(spark: SparkSession, tables_dir: str, codebook: str = "vw-k100") -> DataFrame:
