@@ -14,6 +14,7 @@ import logging
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +42,8 @@ def image_features(spark: SparkSession, tables_dir: str, codebook: str) -> DataF
     total = F.aggregate(F.map_values("m"), F.lit(0).cast("long"), lambda a, b: a + b)
     id_array = F.array(*[F.lit(i).cast("long") for i in ids])
     tf = F.transform(id_array, lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0)).cast("double") / total)
-    sums = (
-        pts.select("image_id", F.posexplode("vector").alias("d", "x"))
-        .groupBy("image_id", "d")
-        .agg(F.avg("x").alias("x"))
-    )
-    mean = sums.groupBy("image_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("d", "x"))), lambda s: s["x"] / F.lit(255.0)).alias("mean")
-    )
+    means = pts.groupBy("image_id").agg(Summarizer.mean(array_to_vector("vector")).alias("mean"))
+    mean = means.select("image_id", F.transform(vector_to_array("mean"), lambda x: x / F.lit(255.0)).alias("mean"))
     feats = hist.select("image_id", tf.alias("tf")).join(mean, "image_id")
     return imgs.join(feats, "image_id").select(
         "image_id", "file_name", "split", array_to_vector(F.concat("tf", "mean")).alias("features")
