@@ -2,9 +2,8 @@
 
 The codebook is small next to the points (k vectors against billions), so it
 is size-checked, collected once and broadcast; every point is compared with
-every centroid inside Arrow batches, and points never shuffle.  Codebooks over
-the broadcast bound are split into shards that each fit; every shard yields a
-best candidate per point, and a min-aggregate per point key picks the winner.
+every centroid inside Arrow batches, one block of centroids after another, and
+points never shuffle.
 
 Distances are exact sums of squared differences (not the ``|x|^2 - 2x.c +
 |c|^2`` expansion, which loses digits), and on equal distance the lowest
@@ -24,9 +23,9 @@ from pyspark.sql import types as T
 
 from visterm.functions.vectors import DESCRIPTOR_WIDTH, is_valid_vector
 
-# Bytes of centroid data one broadcast may carry; larger codebooks are sharded.
-MAX_BROADCAST_BYTES_CONF = "visterm.codebook.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Bytes of centroids that one job may hold on the driver and in each task; about a million words by default.
+MAX_CODEBOOK_BYTES_CONF = "visterm.codebook.maxBytes"
+DEFAULT_MAX_CODEBOOK_BYTES = 1 << 30
 # Elements (rows x centroids x width) of one distance block computed at once.
 _BLOCK_ELEMENTS = 1 << 22
 
@@ -42,10 +41,6 @@ class Codebook:
     def k(self) -> int:
         return int(self.ids.shape[0])
 
-    @property
-    def nbytes(self) -> int:
-        return int(self.centroids.nbytes)
-
     @staticmethod
     def from_pairs(pairs: list[tuple[int, list[float]]], width: int = DESCRIPTOR_WIDTH) -> Codebook:
         pairs = sorted(pairs, key=lambda p: p[0])
@@ -53,13 +48,9 @@ class Codebook:
         mat = np.array([p[1] for p in pairs], dtype=np.float64).reshape(len(pairs), width)
         return Codebook(ids, mat)
 
-    def shards(self, max_bytes: int) -> list[Codebook]:
-        rows = max(1, max_bytes // max(1, self.centroids.shape[1] * 8))
-        return [Codebook(self.ids[i : i + rows], self.centroids[i : i + rows]) for i in range(0, self.k, rows)]
 
-
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_BROADCAST_BYTES_CONF, str(DEFAULT_MAX_BROADCAST_BYTES)))
+def max_codebook_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_CODEBOOK_BYTES_CONF, str(DEFAULT_MAX_CODEBOOK_BYTES)))
 
 
 def collect_codebooks(
@@ -67,7 +58,6 @@ def collect_codebooks(
     words: DataFrame,
     by: str | None = None,
     width: int = DESCRIPTOR_WIDTH,
-    max_bytes: int | None = None,
 ) -> dict[object, Codebook]:
     """Collect codebooks to the driver, after checking their size.
 
@@ -76,16 +66,15 @@ def collect_codebooks(
     null distance would win every comparison.  The size check is the
     bounded collect, which fetches at most one row past the bound.
     """
-    limit = max_bytes or max_broadcast_bytes(spark)
     cols = ([by] if by else []) + ["cluster_id", "centroid"]
     good = words.select(*cols).where(is_valid_vector("centroid", width)).dropDuplicates(
         ([by] if by else []) + ["cluster_id"]
     )
     # The driver holds every codebook at once; one bounded collect checks and fetches them.
-    max_rows = max(1, 16 * limit // (width * 8))
+    max_rows = max(1, max_codebook_bytes(spark) // (width * 8))
     rows = good.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"codebooks hold more than {max_rows} centroids, over the driver bound")
+        raise ValueError(f"codebooks hold more than {max_rows} centroids, over the bound {MAX_CODEBOOK_BYTES_CONF}")
     grouped: dict[object, list[tuple[int, list[float]]]] = {}
     for row in rows:
         key = row[by] if by else None
@@ -172,41 +161,19 @@ def assign_points(
     *,
     vector_col: str = "vector",
     by: str | None = None,
-    key_cols: list[str] | None = None,
     width: int = DESCRIPTOR_WIDTH,
 ) -> DataFrame:
     """Add ``cluster_id`` and ``dist2`` to every point with a codebook.
 
     With ``by``, each point is matched against the codebook named in that
-    column; points whose codebook is absent are dropped.  ``key_cols`` must
-    identify a point when a codebook has to be sharded.
+    column; points whose codebook is absent are dropped.
     """
     schema = T.StructType(
         points.schema.fields
         + [T.StructField("cluster_id", T.LongType(), False), T.StructField("dist2", T.DoubleType(), False)]
     )
-    limit = max_broadcast_bytes(spark)
-    if sum(b.nbytes for b in books.values()) <= limit:
-        bc = spark.sparkContext.broadcast(books)
-        return points.mapInArrow(_assign_fn(bc, vector_col, by, width), schema)
-    if not key_cols:
-        raise ValueError("key_cols are needed to assign against a codebook larger than one broadcast")
-    # Shard every codebook; shard i of each codebook goes out in broadcast i.
-    sharded = {key: book.shards(limit // max(1, len(books))) for key, book in books.items()}
-    n_rounds = max(len(s) for s in sharded.values())
-    parts = []
-    for i in range(n_rounds):
-        piece = {key: s[i] for key, s in sharded.items() if i < len(s)}
-        bc = spark.sparkContext.broadcast(piece)
-        parts.append(points.mapInArrow(_assign_fn(bc, vector_col, by, width), schema))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    others = [c for c in points.columns if c not in key_cols]
-    best = F.min(F.struct("dist2", "cluster_id", *others)).alias("best")
-    return candidates.groupBy(*key_cols).agg(best).select(
-        *key_cols, *[F.col(f"best.{c}").alias(c) for c in others], "best.cluster_id", "best.dist2"
-    )
+    bc = spark.sparkContext.broadcast(books)
+    return points.mapInArrow(_assign_fn(bc, vector_col, by, width), schema)
 
 
 def assign_to_codebook(
@@ -215,9 +182,8 @@ def assign_to_codebook(
     words: DataFrame,
     *,
     by: str | None = None,
-    key_cols: list[str] | None = None,
     width: int = DESCRIPTOR_WIDTH,
 ) -> DataFrame:
     """Collect the codebook(s) in ``words`` (size-checked) and assign ``points``."""
     books = collect_codebooks(spark, words, by=by, width=width)
-    return assign_points(spark, points, books, by=by, key_cols=key_cols, width=width)
+    return assign_points(spark, points, books, by=by, width=width)

@@ -36,7 +36,7 @@ def image_features(spark: SparkSession, tables_dir: str, codebook: str) -> DataF
     pts = valid_points(spark, tables_dir).withColumn("base", file_basename("file_name"))
     imgs = distinct_images(read_table(spark, tables_dir, "images"))
     pts = pts.join(imgs.select("image_id", F.col("file_name").alias("base")), "base")
-    assigned = assign_points(spark, pts, books, key_cols=["file_name", "pos", "image_id"])
+    assigned = assign_points(spark, pts, books)
     words = assigned.groupBy("image_id", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
     hist = words.groupBy("image_id").agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", "n"))).alias("m"))
     total = F.aggregate(F.map_values("m"), F.lit(0).cast("long"), lambda a, b: a + b)

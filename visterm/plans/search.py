@@ -99,7 +99,6 @@ def answer_requests_from_points(
         pts.select("image_path", "codebook", "pos", "vector"),
         used_words,
         by="codebook",
-        key_cols=["image_path", "codebook", "pos"],
     )
     ranked = rank_clusters(word_counts(assigned, ["image_path", "codebook"]), ["image_path", "codebook"])
     return reqs.join(ranked, ["image_path", "codebook"]).select("request_id", "cluster_id", "n", "rank")

@@ -28,7 +28,7 @@ def _assigned_rows(spark: SparkSession, tables_dir: str, codebook: str) -> tuple
     books = collect_codebooks(spark, codebook_words(spark, tables_dir, codebook))
     pts = explode_descriptors(named_descriptor_sets(read_table(spark, tables_dir, "descriptors")))
     ids = [int(x) for x in books[None].ids] if None in books else []
-    assigned = assign_points(spark, pts, books, key_cols=["file_name", "pos"])
+    assigned = assign_points(spark, pts, books)
     return assigned.select("file_name", "pos", "cluster_id", "dist2"), ids
 
 

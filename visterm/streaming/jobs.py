@@ -171,7 +171,7 @@ def stream_word_histograms(
 
     def process(batch: DataFrame, epoch: int) -> None:
         pts = explode_descriptors(distinct_descriptor_sets(batch))
-        assigned = assign_points(spark, pts, books, key_cols=["file_name", "pos"])
+        assigned = assign_points(spark, pts, books)
         write_batch(histograms(assigned, ids), out_dir, epoch)
 
     run_until_caught_up(stream, process, checkpoint)
