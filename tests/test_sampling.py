@@ -1,13 +1,14 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-
 from visterm.operators import kmeans as K
 from visterm.operators.sampling import take_uniform, uniform, weighted_pick
 from visterm.plans import classify, training
+from visterm.plans.common import valid_points
 
 
 def five_se(trials: int, p: float) -> float:
@@ -102,11 +103,13 @@ def test_classifier_quality(spark, out_dir):
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
-def test_minibatch_codebook_runs(spark, tables_dir):
-    df = training.minibatch_codebook(spark, tables_dir, k=8, batch_size=256, steps=5)
-    rows = df.collect()
-    assert len(rows) == 8 and all(len(r["centroid"]) == 128 for r in rows)
-    assert math.isfinite(sum(sum(r["centroid"]) for r in rows))
+def test_minibatch_codebook_is_nearly_as_good_as_a_full_fit(spark, tables_dir):
+    pts = K.prepare_points(spark, valid_points(spark, tables_dir))
+    rows = training.minibatch_codebook(spark, tables_dir, k=8, batch_size=256, steps=10).collect()
+    book = K.Codebook.from_pairs([(r["cluster_id"], r["centroid"]) for r in rows])
+    full = K.refine_codebooks(spark, pts, {"full": K.init_parallel(pts, 8, 1)})["full"][1]
+    quick, _ = K.lloyd_round(spark, pts, {"quick": book})
+    assert book.k == 8 and quick["quick"].sse.sum() <= 1.2 * full.sse.sum()
 
 
 def test_train_visual_codebook_converges_or_caps(spark, tables_dir, out_dir):
@@ -117,20 +120,15 @@ def test_train_visual_codebook_converges_or_caps(spark, tables_dir, out_dir):
     assert len(its) == 10 or losses[its[-1]] == 0.0
 
 
-
-def test_plus_plus_on_sample_is_repeatable_and_distinct(spark, tables_dir):
-    from visterm.plans.common import valid_points
-
-    pts = valid_points(spark, tables_dir)
-    a = K.plus_plus_on_sample(pts, 10, 4, 500)
-    b = K.plus_plus_on_sample(pts, 10, 4, 500)
-    assert np.array_equal(a.centroids, b.centroids)
-    assert len(np.unique(a.centroids, axis=0)) == 10
+def test_parallel_seeds_are_distinct(spark, tables_dir):
+    book = K.init_parallel(valid_points(spark, tables_dir), 10, 4)
+    assert len({tuple(c) for c in book.centroids}) == 10
+    same = spark.range(50).selectExpr("array_repeat(1D, 4) AS vector")
+    with pytest.raises(ValueError, match="distinct"):
+        K.init_parallel(same, 3, 4, width=4)
 
 
 def test_plus_plus_ignores_partitioning(spark, tables_dir):
-    from visterm.plans.common import valid_points
-
     pts = valid_points(spark, tables_dir)
     a = K.init_plus_plus(spark, pts, 4, 11)
     b = K.init_plus_plus(spark, pts.repartition(7), 4, 11)

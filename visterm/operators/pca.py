@@ -62,6 +62,37 @@ def sample_points(points: DataFrame, fraction: float, seed: int) -> DataFrame:
     return points.where(u < F.lit(fraction))
 
 
+def subspace_angle(a: list[list[float]], b: list[list[float]]) -> float:
+    """Largest principal angle between the spans of two sets of orthonormal vectors, in radians."""
+    cosines = np.linalg.svd(np.array(a) @ np.array(b).T, compute_uv=False)
+    return float(np.arccos(np.clip(cosines.min(), -1.0, 1.0)))
+
+
+def fit_pca_on_part(
+    spark: SparkSession, points: DataFrame, max_angle: float = 0.1, max_variance_error: float = 0.05, share: float = 1 / 16, seed: int = 42
+) -> tuple[DataFrame, float]:
+    """A model from as small a part of the points as gives the wanted accuracy, and the share it used.
+
+    The part grows fourfold until the models of its two disjoint halves agree:
+    their planes within ``max_angle`` radians, and the explained variance of
+    each component within ``max_variance_error``.  The model of the whole part
+    is closer to the exact one than its halves are to each other.  If no part
+    is enough, the model comes from all points.
+    """
+    while share < 1.0:
+        half = F.pmod(F.xxhash64(F.lit(seed + 1), "file_name", "pos"), F.lit(2)).alias("half")
+        part = sample_points(points, share, seed).select("vector", half).checkpoint()
+        sizes = [r["count"] for r in part.groupBy("half").count().collect()]
+        # A covariance needs two rows.
+        if len(sizes) == 2 and min(sizes) >= 2:
+            a, b = (fit_pca(spark, part.where(F.col("half") == h)).orderBy("component").collect() for h in (0, 1))
+            near = all(abs(x["explained_variance"] - y["explained_variance"]) <= max_variance_error * x["explained_variance"] for x, y in zip(a, b))
+            if near and subspace_angle([r["weights"] for r in a], [r["weights"] for r in b]) <= max_angle:
+                return fit_pca(spark, part), share
+        share *= 4
+    return fit_pca(spark, points), 1.0
+
+
 def save_model(model: DataFrame, path: str) -> None:
     model.coalesce(1).write.mode("overwrite").parquet(path)
 

@@ -20,6 +20,7 @@ from visterm.operators.history import image_label_occurrences
 from visterm.plans.common import VALID_POINTS_SQL, codebook_words, output_dir, squared_distance_sql, valid_points
 from visterm.plans.history import facts
 from visterm.plans.training import stored_codebook
+from visterm.session import checkpoint_root
 from visterm.sources.tables import read_table
 
 
@@ -148,17 +149,10 @@ def fit_descriptor_pca(spark: SparkSession, tables_dir: str, out_dir: str | None
     return P.load_model(spark, path)
 
 
-def approx_descriptor_pca(
-    spark: SparkSession, tables_dir: str, max_points: int = 200_000, seed: int = 42
-) -> DataFrame:
-    """The two-component model fitted on a hash sample of about ``max_points`` descriptors.
-
-    With fewer points than that, every point is used and the model is exact.
-    """
-    pts = valid_points(spark, tables_dir)
-    n = pts.count()
-    fraction = 1.0 if n <= max_points else max_points / n
-    return P.fit_pca(spark, P.sample_points(pts, fraction, seed))
+def approx_descriptor_pca(spark: SparkSession, tables_dir: str, max_angle: float = 0.1) -> DataFrame:
+    """The two-component model from a part of the descriptors, grown until two halves of it agree within ``max_angle`` radians."""
+    checkpoint_root(spark)
+    return P.fit_pca_on_part(spark, valid_points(spark, tables_dir), max_angle)[0]
 
 
 def project_centroids_pca(spark: SparkSession, tables_dir: str, codebook: str = "vw-k100") -> DataFrame:
