@@ -18,13 +18,13 @@ def word_distance_at_most_one(a, b):
 
 def expected(rows):
     lines = sorted((i, n, line.split()) for i, text in rows for n, line in enumerate((text or "").split("\n")))
-    lines = [x for x in lines if len(x[2]) >= MIN_WORDS]
+    lines = [x for x in lines if x[2]]
     out = {}
     for k, (i, n, words) in enumerate(lines):
         earlier = [w for _, _, w in lines[:k]]
         if words in earlier:
             out[i, n] = False
-        elif any(word_distance_at_most_one(words, w) for w in earlier):
+        elif len(words) >= MIN_WORDS and any(len(w) >= MIN_WORDS and word_distance_at_most_one(words, w) for w in earlier):
             out[i, n] = True
     return out
 
@@ -52,6 +52,12 @@ def test_repeated_lines_equal_those_of_all_pairs(spark):
     assert any(want.values()) and not all(want.values())
 
 
+def test_short_and_unspaced_lines(spark):
+    rows = [(1, "read more here\n今日は天気がとても良いです\n \nok"), (2, "read  more here\n今日は天気がとても良いです\n \nno"), (3, "read less here\nok")]
+    got = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line_no"], r["near"]) for r in got) == [(2, 0, False), (2, 1, False), (3, 1, False)]
+
+
 def test_documents_lose_repeated_lines_only(spark):
     footer = "all rights are reserved by the owner of this page"
     other = footer.replace("owner", "maker")

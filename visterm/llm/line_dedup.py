@@ -1,7 +1,7 @@
 """Repeated lines across documents, by a deletion-neighbourhood join.
 
-Two lines are alike if at most one word differs between them: replaced, added
-or missing.  Such lines have a variant with one word left out in common.  Every
+Equal lines are found at any length.  Two longer lines are also alike if one
+word differs between them: replaced, added or missing.  Such lines have a variant with one word left out in common.  Every
 line emits all these variants as hashed keys; lines that meet under a key are
 alike, so each needs to be compared only with the earliest line there, and the
 words of both are compared before it is dropped.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from visterm.llm.frames import written
 
-#: Shorter lines say too little to be called copies.
+#: Shorter lines are copies only if they are equal: with a word changed they say something else.
 MIN_WORDS = 8
 #: A document with a larger part of its words in repeated lines is a copy as a whole and keeps its text.
 MOST_REPEATED = 0.5
@@ -32,9 +32,9 @@ def line_words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per long enough line: its document, number, word count and hashes, and the hashes of its halves."""
+    """One row per line with a word: its document, number, word count and hashes, and the hashes of a longer line's halves."""
     lines = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    words = lines.select("id", "line_no", line_words(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
+    words = lines.select("id", "line_no", line_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     n = F.size("words")
 
     def halves(longer: Column) -> list[Column]:
@@ -44,7 +44,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     return words.select(
         "id", "line_no", n.alias("n"), F.xxhash64("words").alias("line"), F.xxhash64(F.lit(7), "words").alias("check"),
-        F.array_distinct(F.array(*halves(n), *halves(n + 1))).alias("halves"),
+        F.when(n >= MIN_WORDS, F.array_distinct(F.array(*halves(n), *halves(n + 1)))).alias("halves"),
     )
 
 
@@ -90,8 +90,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     come last.  ``near`` is false if an equal earlier line exists, and true if
     only one with a word replaced, added or missing does.  The first of all
     equal lines stays unless it is itself near an earlier line.  White space
-    between words does not count; lines under ``MIN_WORDS`` words, null and
-    empty texts are left alone.  An empty table gives an empty result.
+    between words does not count.  Lines under ``MIN_WORDS`` words are never
+    near; lines without a word, null and empty texts are left alone.  An empty
+    table gives an empty result.
     """
     occurrences = written(_lines(docs))
     place = F.struct("id", "line_no")
@@ -129,6 +130,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _place_key(line_no: Column, line: Column) -> Column:
+    return F.shiftleft(line_no.cast("long"), 32).bitwiseOR(line.bitwiseAND(F.lit(2**32 - 1)))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents, with their columns, without the lines that repeat an earlier one.
 
@@ -137,13 +142,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     repeated = (
         repeated_lines(docs).groupBy("doc_id")
-        .agg(F.collect_set(F.struct("line_no", "line")).alias("_repeated"), F.sum("n").alias("_repeated_words"))
+        .agg(F.collect_set(_place_key(F.col("line_no"), F.col("line"))).alias("_repeated"), F.sum("n").alias("_repeated_words"))
         .withColumnRenamed("doc_id", "_id")
     )
     joined = docs.join(repeated.hint("shuffle_hash"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left")
-    kept = F.filter(
-        F.split("text", "\n"),
-        lambda line, i: ~F.exists("_repeated", lambda r: (r["line_no"] == i) & (r["line"] == F.xxhash64(line_words(line)))),
-    )
+    # Number and hash of a line in one integer, so that sets of them are compared by hashing, however many lines there are.
+    lines = F.split("text", "\n")
+    own = F.transform(lines, lambda line, i: _place_key(i, F.xxhash64(line_words(line))))
+    kept = F.transform(F.array_except(own, "_repeated"), lambda key: F.get(lines, F.shiftright(key, 32).cast("int")))
     few = F.col("_repeated_words") <= MOST_REPEATED * F.regexp_count("text", F.lit(_WORD))
     return joined.withColumn("text", F.when(few, F.array_join(kept, "\n")).otherwise(F.col("text"))).select(*docs.columns)
