@@ -53,3 +53,15 @@ def test_secrets_under_layers():
         text = f"before {token} after"
         assert (3, 7, 7 + len(token)) in hidden_matches(text) or any(7 <= s and e <= 7 + len(token) for _, s, e in hidden_matches(text)), name
     assert not hidden_matches("nothing to see in " + base64.b64encode(b"an ordinary sentence in here").decode())
+
+
+def test_plain_secrets_do_not_hide_encoded_ones(spark):
+    url = "see https://h.example/?token=abcdef1&q=%C3%A9t%C3%A9&next=%2Fcb%3Fpassword%3Dhunter22%26x and"
+    json = '{"token":"abcdef1","note":"\\u0070assword\\u003dhunter22"}'
+    twice = "token=abcdef1&next=" + quote(quote("/?password=hunter22"))
+    df = spark.createDataFrame(enumerate([url, json, twice]), "doc_id long, text string")
+    for r in find_secrets(df).collect():
+        text = [url, json, twice][r["doc_id"]]
+        assert [text[s["start"] : s["end"]] for s in r["base"]] in (["token=abcdef1"], ['token":"abcdef1'])
+        want = ["password%3Dhunter22", "\\u0070assword\\u003dhunter22", "password%253Dhunter22"][r["doc_id"]]
+        assert [text[s["start"] : s["end"]] for s in r["added"]] == [want]

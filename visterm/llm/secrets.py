@@ -3,7 +3,8 @@
 Exact formats are searched in the text itself.  Encoded tokens (percent and
 Unicode escapes, base64, and compressed data in base64) are decoded into
 further layers, which are searched and decoded in turn until nothing new comes
-out.  What is found in a layer is reported at the place of the outermost token.
+out.  What is found in a layer is reported at the escaped characters it came
+from, or, in base64, at the place of the whole token.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _PERCENT = re.compile(r"(?<![^\s])[^\s%]*+%[0-9A-Fa-f]{2}\S*+")
+#: One ASCII character, or a run of bytes that only together make characters.
+_PERCENT_BYTES = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[!-\[\]-~])*+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
@@ -63,15 +67,45 @@ def _readable(data: bytes) -> str | None:
     return text if all(c.isprintable() or c.isspace() for c in text[:256]) else None
 
 
-def decoded_tokens(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and decoded text of every encoded token."""
+#: From a span of a layer to the span of the text around it that it was decoded from.
+Source = Callable[[int, int], tuple[int, int]]
+
+
+def _unescaped(token: re.Match, escape: re.Pattern, decode: Callable[[re.Match], str]) -> tuple[str, Source]:
+    """The token with all escapes decoded."""
+    text, parts, length, at = token[0], [], 0, 0
+    # Where each escape starts and ends, in the layer and in the token.
+    begins, places = [0], [(0, 0, 0)]
+    for m in escape.finditer(text):
+        plain, decoded = text[at : m.start()], decode(m)
+        parts += [plain, decoded]
+        begins.append(length + len(plain))
+        length, at = begins[-1] + len(decoded), m.end()
+        places.append((length, m.start(), at))
+
+    def character(i: int) -> tuple[int, int]:
+        layer_end, start, end = places[bisect_right(begins, i) - 1]
+        return (start, end) if i < layer_end else (end + i - layer_end, end + i - layer_end + 1)
+
+    def source(start: int, end: int) -> tuple[int, int]:
+        return token.start() + character(start)[0], token.start() + character(end - 1)[1]
+
+    return "".join(parts) + text[at:], source
+
+
+def _whole(start: int, end: int) -> Source:
+    return lambda *_: (start, end)
+
+
+def decoded_tokens(text: str) -> Iterator[tuple[str, Source]]:
+    """The decoded text of every encoded token, and where its parts came from."""
     if "%" in text:
         for m in _PERCENT.finditer(text):
-            yield m.start(), m.end(), unquote(m[0])
+            yield _unescaped(m, _PERCENT_BYTES, lambda e: unquote(e[0]))
     if "\\u" in text or "\\x" in text:
         for m in _ESCAPED.finditer(text):
             if _ESCAPE.search(m[0]):
-                yield m.start(), m.end(), _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
+                yield _unescaped(m, _ESCAPE, lambda e: chr(int(e[1] or e[2], 16)))
     for m in _BASE64.finditer(text):
         token = m[0].rstrip("=").translate({45: "+", 95: "/"})
         try:
@@ -79,20 +113,29 @@ def decoded_tokens(text: str) -> Iterator[tuple[int, int, str]]:
         except binascii.Error:
             continue
         if layer:
-            yield m.start(), m.end(), layer
+            yield layer, _whole(m.start(), m.end())
 
 
 def hidden_matches(text: str) -> set[tuple[int, int, int]]:
-    """Kind, start and end of encoded tokens with a secret in any layer."""
+    """Kind of every secret in any layer, and start and end of what it was decoded from."""
     found, seen = set(), set()
-    waiting = [(start, end, layer) for start, end, layer in decoded_tokens(text)]
+    # Each layer with the chain of sources that leads back to the text.
+    waiting = [(layer, (source, None)) for layer, source in decoded_tokens(text)]
+
+    def place(start: int, end: int, chain) -> tuple[int, int]:
+        while chain:
+            source, chain = chain
+            start, end = source(start, end)
+        return start, end
+
     while waiting:
-        start, end, layer = waiting.pop()
-        if (start, layer) in seen:
+        layer, chain = waiting.pop()
+        key = (place(0, len(layer), chain), layer)
+        if key in seen:
             continue
-        seen.add((start, layer))
-        found |= {(kind + 3, start, end) for kind, *_ in exact_matches(layer)}
-        waiting += [(start, end, inner) for _, _, inner in decoded_tokens(layer)]
+        seen.add(key)
+        found |= {(kind + 3, *place(start, end, chain)) for kind, start, end in exact_matches(layer)}
+        waiting += [(inner, (source, chain)) for inner, source in decoded_tokens(layer)]
     return found
 
 
@@ -105,8 +148,8 @@ def secret_spans(texts: pa.Array) -> pa.Array:
     for text in texts:
         text = text.as_py() or ""
         exact = list(exact_matches(text))
-        # A token that is found as it stands needs no second report.
-        hidden = [h for h in sorted(hidden_matches(text)) if not any(s < h[2] and e > h[1] for _, s, e in exact)]
+        # What is found as it stands needs no second report.
+        hidden = [h for h in sorted(hidden_matches(text)) if not any(s <= h[1] and h[2] <= e for _, s, e in exact)]
         base.append([dict(zip(("kind", "start", "end"), s)) for s in exact])
         added.append([dict(zip(("kind", "start", "end"), s)) for s in hidden])
     spans = pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")]))
@@ -114,7 +157,7 @@ def secret_spans(texts: pa.Array) -> pa.Array:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """Secrets of every text: ``doc_id``, ``base`` (exact formats) and ``added`` (tokens that hide one), as spans.
+    """Secrets of every text: ``doc_id``, ``base`` (exact formats) and ``added`` (encoded ones), as spans.
 
     A span has ``kind`` (a place in ``KINDS``), ``start`` and ``end`` in code
     points, end exclusive.  Null and empty texts have none; repeated rows and
