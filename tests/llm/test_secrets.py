@@ -65,3 +65,20 @@ def test_plain_secrets_do_not_hide_encoded_ones(spark):
         assert [text[s["start"] : s["end"]] for s in r["base"]] in (["token=abcdef1"], ['token":"abcdef1'])
         want = ["password%3Dhunter22", "\\u0070assword\\u003dhunter22", "password%253Dhunter22"][r["doc_id"]]
         assert [text[s["start"] : s["end"]] for s in r["added"]] == [want]
+
+
+def test_wrapped_and_unusual_base64():
+    rng = random.Random(3)
+    noise = " ".join(str(rng.random()) for _ in range(40))
+    secret = "password=hunter22"
+    layers = {
+        "wrapped gzip": base64.encodebytes(gzip.compress(f"{noise} {secret}".encode())),
+        "across a line end": base64.encodebytes(f"{'.' * 47} {secret} {noise}".encode()),
+        "byte order mark": base64.b64encode(f"\ufeff{secret}".encode()),
+        "terminal colours": base64.b64encode(f"\x1b[31m{secret}\x1b[0m".encode()),
+        "utf-16": base64.b64encode(secret.encode("utf-16-le")),
+        "wrapped utf-16": base64.encodebytes(f"{noise} {secret}".encode("utf-16")),
+    }
+    for name, token in layers.items():
+        token = token.decode().strip()
+        assert (3, 7, 7 + len(token)) in hidden_matches(f"before {token}\nafter"), name

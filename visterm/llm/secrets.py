@@ -4,13 +4,13 @@ Exact formats are searched in the text itself.  Encoded tokens (percent and
 Unicode escapes, base64, and compressed data in base64) are decoded into
 further layers, which are searched and decoded in turn until nothing new comes
 out.  What is found in a layer is reported at the escaped characters it came
-from, or, in base64, at the place of the whole token.
+from, or, in base64, at the place of the whole token.  Wrapped base64 is read by
+line and as a whole, so a secret within one line is reported at both places.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
@@ -34,6 +34,8 @@ _PERCENT_BYTES = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[!-\[\]-~])*+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+#: The next line of wrapped base64.
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*+([A-Za-z0-9+/_-]++={0,2})(?!\S)")
 #: Decompression stops here, so that a small token cannot fill a worker's memory.
 LAYER_BYTES = 1 << 26
 
@@ -53,18 +55,37 @@ def exact_matches(text: str) -> Iterator[tuple[int, int, int]]:
         yield 2, m.start(), m.end()
 
 
-def _readable(data: bytes) -> str | None:
-    """Data as text, if it is text; compressed data is unpacked first."""
+def _readings(data: bytes) -> Iterator[str]:
+    """Data as text in every encoding it may have; compressed data is unpacked first."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
             data = zlib.decompressobj(wbits=47).decompress(data, LAYER_BYTES)
         except zlib.error:
             pass
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text[:256]) else None
+    # Bytes that are no text stay out of every match, and don't keep the rest from being searched.
+    yield data.decode(errors="replace")
+    # Secrets are ASCII, which UTF-16 fills up with zero bytes.
+    if b"\0" in data:
+        yield data.decode("utf-16-le", errors="replace")
+        yield data.decode("utf-16-be", errors="replace")
+
+
+def _base64_tokens(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of every base64 token, and of all lines of a wrapped one together."""
+    wrapped_until = 0
+    for m in _BASE64.finditer(text):
+        yield m.start(), m.end(), m[0]
+        if m.start() < wrapped_until:
+            continue
+        lines, end = [m[0]], m.end()
+        # All lines but the last have the same width.
+        while len(lines[-1]) == len(m[0]) and lines[-1][-1] != "=" and (line := _NEXT_LINE.match(text, end)) and len(line[1]) <= len(m[0]):
+            lines.append(line[1])
+            end = line.end()
+        if len(lines) > 1:
+            # A shorter last line can be the first of another token.
+            wrapped_until = end if len(lines[-1]) == len(m[0]) else end - len(lines[-1])
+            yield m.start(), end, "".join(lines)
 
 
 #: From a span of a layer to the span of the text around it that it was decoded from.
@@ -106,14 +127,14 @@ def decoded_tokens(text: str) -> Iterator[tuple[str, Source]]:
         for m in _ESCAPED.finditer(text):
             if _ESCAPE.search(m[0]):
                 yield _unescaped(m, _ESCAPE, lambda e: chr(int(e[1] or e[2], 16)))
-    for m in _BASE64.finditer(text):
-        token = m[0].rstrip("=").translate({45: "+", 95: "/"})
-        try:
-            layer = _readable(base64.b64decode(token + "=" * (-len(token) % 4)))
-        except binascii.Error:
-            continue
-        if layer:
-            yield layer, _whole(m.start(), m.end())
+    for start, end, token in _base64_tokens(text):
+        token = token.rstrip("=").translate({45: "+", 95: "/"})
+        # A single character over is no byte; it comes from a word next to the token.
+        token = token[: len(token) - (len(token) % 4 == 1)]
+        data = base64.b64decode(token + "=" * (-len(token) % 4))
+        for layer in _readings(data):
+            if layer:
+                yield layer, _whole(start, end)
 
 
 def hidden_matches(text: str) -> set[tuple[int, int, int]]:
