@@ -52,3 +52,14 @@ def test_counts_and_verdicts(spark):
     assert {r["doc_id"] for r in good.collect()} == {i for i, q in got.items() if q["kept"]}
     assert rate_quality(df.limit(0)).count() == 0
 
+
+def test_a_source_of_junk_does_not_set_its_own_standard(spark):
+    """Invented texts; nine in ten of one large source are made of symbols."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(1600):
+        source = "spam" if i % 2 else rng.choice(["a", "b", "c"])
+        junk = source == "spam" and i % 20 != 1
+        rows.append((i, " ".join(f"word{rng.randrange(5000)}" + "#$" * (junk and rng.random() < 0.8) for _ in range(80)), "en", source, junk))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    assert {r["doc_id"] for r in keep_good(df).collect()} == {r[0] for r in rows if not r[4]}

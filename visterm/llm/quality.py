@@ -4,7 +4,9 @@ Every text is measured once.  Quantile sketches of the measures are built per
 language and source and merged per language, so one pass over the corpus gives
 every group its own usual range.  A document far above the usual range of its
 group is rejected.  Because the limit is a distance from the quartiles, not a
-quantile itself, a group without outliers loses nothing.
+quantile itself, a group without outliers loses nothing.  No source may exceed
+the median limit of its language's sources, so one that is mostly junk does not
+make junk its usual range.
 """
 
 from __future__ import annotations
@@ -112,7 +114,8 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Limits of every rate per ``lang`` and ``source``, from ``measured`` with a struct column ``counts``.
 
     A group's own limits and those of its language are averaged, the group's
-    weighing more the more documents it has.
+    weighing more the more documents it has.  The median of the own limits of
+    the language's sources caps the result; of two middle ones, the lower counts.
     """
     groups = saved(
         measured.select("lang", "source", *[c.alias(n) for n, c in _rates("counts").items()])
@@ -126,8 +129,14 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         .select(F.col("lang").alias("_lang"), F.struct(*_limits({n: F.col(n) for n in RULES})).alias("all"))
     )
     weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
-    return own.join(language, F.col("lang").eqNullSafe(F.col("_lang"))).select(
-        "lang", "source", F.struct(*[(weight * F.col(f"own.{n}") + (1 - weight) * F.col(f"all.{n}")).alias(n) for n in RULES]).alias("limits")
+    mixed = own.join(language, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        "lang", "source", *[(weight * F.col(f"own.{n}") + (1 - weight) * F.col(f"all.{n}")).alias(n) for n in RULES]
+    )
+    caps = own.groupBy(F.col("lang").alias("_lang")).agg(
+        *[F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY own.{n})").alias(f"_{n}") for n in RULES]
+    )
+    return mixed.join(caps, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        "lang", "source", F.struct(*[F.least(n, f"_{n}").alias(n) for n in RULES]).alias("limits")
     )
 
 
