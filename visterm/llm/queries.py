@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visterm.llm import fingerprint, hilbert, licenses, line_dedup, mixing, near_dedup, private_data, quality, secrets, spans
+from visterm.llm import fingerprint, hilbert, licenses, line_dedup, mixing, near_dedup, private_data, quality, rule_ensemble, secrets, spans
 from visterm.llm.byte_bpe import ByteBPE
 from visterm.sources.tables import read_table
 
@@ -98,3 +98,11 @@ def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rated = quality.rate_quality(docs)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return rated.select("doc_id", *[F.col(f"quality.{n}").alias(n) for n in names])
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of every text, by rules learned from four fifths of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    learned = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = rule_ensemble.score_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), learned)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
