@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visterm.llm import fingerprint, hilbert, licenses, line_dedup, mixing, near_dedup, private_data, quality, rule_ensemble, secrets, spans
+from visterm.llm import (
+    fingerprint, hilbert, licenses, line_dedup, mixing, near_dedup, private_data, quality, ranked_search, rule_ensemble, secrets, spans,
+)
 from visterm.llm.byte_bpe import ByteBPE
 from visterm.sources.tables import read_table
 
@@ -106,3 +108,9 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     learned = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     scored = rule_ensemble.score_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), learned)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def search_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match the terms of each benchmark item."""
+    documents, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return ranked_search.search(documents.select("doc_id", "text"), items.select("item_id", "text"), best=20)
