@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visterm.llm import (
-    fingerprint, hilbert, licenses, line_dedup, mixing, near_dedup, private_data, quality, ranked_search, rule_ensemble, secrets, spans,
+    fingerprint, hilbert, licenses, line_dedup, mixing, near_dedup, prefix_trie, private_data, quality, ranked_search, rule_ensemble, secrets,
+    spans,
 )
 from visterm.llm.byte_bpe import ByteBPE
 from visterm.sources.tables import read_table
@@ -114,3 +115,8 @@ def search_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that best match the terms of each benchmark item."""
     documents, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return ranked_search.search(documents.select("doc_id", "text"), items.select("item_id", "text"), best=20)
+
+
+def share_conversation_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of shared beginnings of all conversations, branched from every twentieth one."""
+    return prefix_trie.prefix_trie(prefix_trie.branched(read_table(spark, tables_dir, "conversations")))
