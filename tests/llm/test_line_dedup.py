@@ -19,13 +19,15 @@ def word_distance_at_most_one(a, b):
 def expected(rows):
     lines = sorted((i, n, line.split()) for i, text in rows for n, line in enumerate((text or "").split("\n")))
     lines = [x for x in lines if x[2]]
-    out = {}
-    for k, (i, n, words) in enumerate(lines):
-        earlier = [w for _, _, w in lines[:k]]
-        if words in earlier:
+    out, seen, kept = {}, [], []
+    for i, n, words in lines:
+        if words in seen:
             out[i, n] = False
-        elif len(words) >= MIN_WORDS and any(len(w) >= MIN_WORDS and word_distance_at_most_one(words, w) for w in earlier):
+        elif len(words) >= MIN_WORDS and any(len(w) >= MIN_WORDS and word_distance_at_most_one(words, w) for w in kept):
             out[i, n] = True
+        else:
+            kept.append(words)
+        seen.append(words)
     return out
 
 
@@ -58,13 +60,35 @@ def test_short_and_unspaced_lines(spark):
     assert sorted((r["doc_id"], r["line_no"], r["near"]) for r in got) == [(2, 0, False), (2, 1, False), (3, 1, False)]
 
 
+def test_a_chain_of_edits_keeps_lines_unlike_all_kept_ones(spark):
+    """Made-up lines that each differ by one word from the one before."""
+    rows = [(i, " ".join(f"{'new' if k < i else 'old'}{k}" for k in range(12))) for i in range(9)]
+    kept = {r["doc_id"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {0, 2, 4, 6, 8}
+
+
+def invented_lines(rng, n):
+    return [" ".join(f"word{rng.randrange(5000)}" for _ in range(15)) for _ in range(n)]
+
+
 def test_documents_lose_repeated_lines_only(spark):
     footer = "all rights are reserved by the owner of this page"
     other = footer.replace("owner", "maker")
     rows = [(1, "one two three four five six seven eight nine\n" + footer), (2, "a b c d e f g h i j k\n" + other + "\nend"), (3, footer), (None, None), (4, "")]
-    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("line", F.lit(1)).withColumn("n", F.lit("x"))
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("line", F.lit(1)).withColumn("n", F.lit("x")).withColumn("id", F.lit(3))
     got = drop_repeated_lines(df)
     assert got.columns == df.columns
     texts = {r["doc_id"]: r["text"] for r in got.collect()}
-    assert texts == {**dict(rows), 2: "a b c d e f g h i j k\nend"}
+    assert texts == {1: rows[0][1], 2: "a b c d e f g h i j k\nend", None: None, 4: ""}
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_passages_of_others_go_and_whole_copies_stay(spark):
+    """Made-up documents: three sources, one made of their passages, a near copy, and the lines of a source in another order."""
+    rng = random.Random(9)
+    a, b, c, own = (invented_lines(rng, n) for n in (20, 20, 20, 2))
+    shuffled = rng.sample(a, len(a))
+    rows = [(1, a), (2, b), (3, c), (4, a[:6] + b[:6] + own + c[:6]), (5, a[:19] + own[:1]), (6, shuffled)]
+    df = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split("\n") for r in drop_repeated_lines(df).collect()}
+    assert got == {1: a, 2: b, 3: c, 4: own, 5: a[:19] + own[:1]}

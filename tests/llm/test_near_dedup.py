@@ -2,9 +2,12 @@
 
 import random
 import re
+import time
 
+import pyarrow as pa
 import pytest
 
+from visterm.llm import near_dedup
 from visterm.llm.near_dedup import near_duplicates
 
 
@@ -64,3 +67,16 @@ def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     got = sorted((tuple(r) for r in near_duplicates(df).collect()), key=str)
     assert got == [(2, 1, 2, True), (2, 1, 2, True), (3, 1, 2, False), (None, 1, None, True)]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_many_rows_of_one_signature_take_linear_time():
+    """Signatures made up for the test: 60,000 rows of three different ones, which all pairs would take minutes."""
+    n = 60_000
+    kinds = [bytes([k]) * 128 for k in (1, 1, 9)]
+    kinds[1] = kinds[1][:-1] + b"\x02"
+    rows = [kinds[i * 3 // n] for i in range(n)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(n), pa.int64()), "tree": pa.array([0] * n, pa.int32()), "signature": pa.array(rows, pa.binary())})
+    start = time.monotonic()
+    (links,) = near_dedup._neighbours(100)(iter([batch]))
+    assert time.monotonic() - start < 20
+    assert dict(zip(*links.to_pydict().values())) == {i: 0 if i < 2 * n // 3 else 2 * n // 3 for i in range(1, n) if i != 2 * n // 3}

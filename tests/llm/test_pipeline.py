@@ -31,3 +31,17 @@ def test_one_row_of_each_group_stays(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("extra", F.lit(1))
     got = corpus_pipeline.remove_near_duplicates(spark, df, "").collect()
     assert sorted((r["doc_id"] for r in got), key=str) == [2, 5, None]
+
+
+def test_stages_leave_extra_columns_alone(spark, tables_dir):
+    """Columns named as those a stage may use for itself come back unchanged."""
+    names = ["_id", "id", "row", "_turn", "turn", "_copies", "copies", "_lang", "_counts", "counts", "_quality", "quality", "limits", "_repeated", "cut", "words", "_item.no"]
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    seen = docs.select("*", *[F.concat(F.lit(f"{n}-"), "doc_id").alias(n) for n in names]).repartition(3)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, seen = seen, stage(spark, seen, tables_dir).cache()
+        assert seen.columns == before.columns
+        for n in names:
+            assert seen.where(F.col(f"`{n}`") != F.concat(F.lit(f"{n}-"), "doc_id")).count() == 0
+    final = corpus_pipeline.STAGES[-1][1](spark, seen, tables_dir)
+    assert final.count() == seen.count() > 0

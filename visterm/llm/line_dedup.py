@@ -1,10 +1,11 @@
 """Repeated lines across documents, by a deletion-neighbourhood join.
 
 Equal lines are found at any length.  Two longer lines are also alike if one
-word differs between them: replaced, added or missing.  Such lines have a variant with one word left out in common.  Every
-line emits all these variants as hashed keys; lines that meet under a key are
-alike, so each needs to be compared only with the earliest line there, and the
-words of both are compared before it is dropped.
+word differs between them: replaced, added or missing.  Such lines have a
+variant with one word left out in common.  Every line emits all these variants
+as hashed keys; lines that meet under a key are alike, so each needs to be
+compared only with the earliest line there, word by word.  Of alike lines the
+earliest stays, and only a line that stays can displace others.
 
 Most lines have no like.  Since the differing word lies in one half of a line,
 the other half is the same in both; only lines that share a half with another
@@ -20,8 +21,9 @@ from visterm.llm.frames import written
 
 #: Shorter lines are copies only if they are equal: with a word changed they say something else.
 MIN_WORDS = 8
-#: A document with a larger part of its words in repeated lines is a copy as a whole and keeps its text.
-MOST_REPEATED = 0.5
+#: A document that shares this part of its shingles with one earlier document is a copy as a whole.
+COPY_PERCENT = 80
+SHINGLE_WORDS = 5
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _LAST = 2**63 - 1
@@ -83,17 +85,50 @@ def _one_word_apart(a: Column, b: Column, at: Column) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines that repeat an earlier one: ``doc_id``, ``line_no`` (from 0), ``line`` (hash), ``n`` (words), ``near``.
+def _near_lines(candidates: DataFrame) -> DataFrame:
+    """Of lines (``line``, ``id``, ``line_no``, ``words``), those one word apart from an earlier one that stays, with that one's place.
 
-    Earlier means a smaller ``doc_id``, then a smaller line number; null ids
-    come last.  ``near`` is false if an equal earlier line exists, and true if
-    only one with a word replaced, added or missing does.  The first of all
-    equal lines stays unless it is itself near an earlier line.  White space
-    between words does not count.  Lines under ``MIN_WORDS`` words are never
-    near; lines without a word, null and empty texts are left alone.  An empty
-    table gives an empty result.
+    Lines are judged in order of their places: each stays unless one that
+    stays is alike.  That takes rounds: an open line that is the first under
+    all its keys stays, and the others under those keys are dropped.  Every
+    round settles at least the first open line of each group of alike lines;
+    rounds beyond the first few are only needed where lines form chains.
     """
+    keys = _variants(candidates)
+    # A line with a word twice in a row counts twice under one key; then it meets only itself.
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    met = keys.join(shared, "key").join(candidates.select("line", F.struct("id", "line_no").alias("place")), "line")
+    first = F.min(F.struct("place", "line")).alias("head")
+    heads = met.groupBy("key").agg(first)
+    own = candidates.select("line", F.col("words").alias("own"))
+    other = candidates.select(F.col("line").alias("_head"), F.col("words").alias("other"))
+    open_lines = written(
+        met.join(heads, "key").withColumn("_head", F.col("head.line")).join(own, "line").join(other, "_head")
+        .where((F.col("line") == F.col("_head")) | _one_word_apart(F.col("own"), F.col("other"), F.col("at")))
+        .select("line", "place", "key")
+    )
+    dropped = None
+    while not open_lines.isEmpty():
+        seen = open_lines.join(open_lines.groupBy("key").agg(first), "key").withColumn("_head", F.col("head.line"))
+        judged = written(
+            seen.groupBy("line").agg(
+                F.max(F.col("_head") != F.col("line")).alias("behind"),
+                F.collect_set(F.when(F.col("_head") != F.col("line"), F.col("head"))).alias("heads"),
+            )
+        )
+        staying = judged.where("not behind").select(F.col("line").alias("kept"))
+        beaten = written(
+            judged.select("line", F.explode("heads").alias("head")).join(staying, F.col("head.line") == F.col("kept"))
+            .groupBy("line").agg(F.min("head.place").alias("like"))
+        )
+        dropped = beaten if dropped is None else dropped.union(beaten)
+        settled = staying.toDF("line").union(beaten.select("line"))
+        open_lines = written(open_lines.join(settled, "line", "left_anti"))
+    return candidates.select("line", F.struct("id", "line_no").alias("like")).limit(0) if dropped is None else dropped
+
+
+def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All lines with a word, and the repeated ones with the place ``like`` of the earlier line that stays."""
     occurrences = written(_lines(docs))
     place = F.struct("id", "line_no")
     lines = occurrences.groupBy("line", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -106,49 +141,76 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where(F.xxhash64("words") == F.col("line"))
         .dropDuplicates(["line"])
     )
-    keys = _variants(candidates)
-    # A line with a word twice in a row counts twice under one key; then it meets only itself.
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    met = keys.join(shared, "key").join(candidates.select("line", place.alias("place")), "line")
-    heads = met.groupBy("key").agg(F.min(F.struct("place", "line")).alias("head"))
-    pairs = (
-        met.join(heads, "key")
-        .where(F.col("head.place") < F.col("place"))
-        .groupBy("line").agg(F.min(F.struct("head", "at")).alias("best"))
-        .select("line", F.col("best.head.line").alias("earlier"), "best.at")
-    )
-    own = candidates.select("line", F.col("words").alias("own"))
-    other = candidates.select(F.col("line").alias("earlier"), F.col("words").alias("other"))
-    near = pairs.join(own, "line").join(other, "earlier").where(_one_word_apart(F.col("own"), F.col("other"), F.col("at"))).select("line", F.lit(True).alias("near"))
-
-    judged = lines.join(near, "line", "left").where("near or copies > 1").select("line", "check", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    return (
-        occurrences.join(judged, ["line", "check"])
+    judged = lines.join(_near_lines(candidates), "line", "left").where("like is not null or copies > 1")
+    repeated = (
+        occurrences.join(judged.select("line", "check", "first", "like"), ["line", "check"])
         .withColumn("copy", place != F.col("first"))
-        .where("copy or near")
-        .select(F.nullif("id", F.lit(_LAST)).alias("doc_id"), "line_no", "line", "n", (~F.col("copy")).alias("near"))
+        .where("copy or like is not null")
+        .select("id", "line_no", "line", "n", (~F.col("copy")).alias("near"), F.coalesce("like", "first").alias("like"))
     )
+    return occurrences, repeated
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Lines that repeat an earlier one: ``doc_id``, ``line_no`` (from 0), ``line`` (hash), ``n`` (words), ``near``.
+
+    Earlier means a smaller ``doc_id``, then a smaller line number; null ids
+    come last.  ``near`` is false if an equal earlier line exists, and true if
+    only one with a word replaced, added or missing does.  A line only counts
+    as a repeat if an earlier line that is none itself equals or resembles it,
+    so in a chain of lines that each differ by one word, every other one stays.
+    White space between words does not count.  Lines under ``MIN_WORDS`` words
+    are never near; lines without a word, null and empty texts are left alone.
+    An empty table gives an empty result.
+    """
+    return _repeats(docs)[1].select(F.nullif("id", F.lit(_LAST)).alias("doc_id"), "line_no", "line", "n", "near")
 
 
 def _place_key(line_no: Column, line: Column) -> Column:
     return F.shiftleft(line_no.cast("long"), 32).bitwiseOR(line.bitwiseAND(F.lit(2**32 - 1)))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """All documents, with their columns, without the lines that repeat an earlier one.
+def _near_copies(occurrences: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Ids of documents that share ``COPY_PERCENT`` of their shingles with what stays of one earlier document.
 
-    A document that would lose more than ``MOST_REPEATED`` of its words keeps
-    its text: it is a copy as a whole, which near-duplicate removal judges.
+    The shared shingles are estimated from below: a shared line has one for
+    each word, less those that span its edited word or a place where the
+    shared lines do not follow each other in both documents.
     """
-    repeated = (
-        repeated_lines(docs).groupBy("doc_id")
-        .agg(F.collect_set(_place_key(F.col("line_no"), F.col("line"))).alias("_repeated"), F.sum("n").alias("_repeated_words"))
-        .withColumnRenamed("doc_id", "_id")
+    texts = occurrences.groupBy("id").agg(F.sum("n").alias("words"), F.count(F.lit(1)).alias("lines"))
+    lost = repeated.groupBy("id").agg(F.sum("n").alias("lost"))
+    left = texts.join(lost, "id", "left").select(F.col("id").alias("source"), (F.col("words") - F.coalesce("lost", F.lit(0))).alias("left"))
+    met = (
+        repeated.where(F.col("like.id") != F.col("id")).groupBy("id", F.col("like.id").alias("source"))
+        .agg(
+            F.sum("n").alias("shared"), F.count(F.lit(1)).alias("shared_lines"), F.sum(F.col("near").cast("int")).alias("edits"),
+            F.count_distinct(F.col("line_no") - F.col("like.line_no")).alias("runs"),
+        )
+        .join(texts, "id").where("2 * shared > words").join(left, "source")
     )
-    joined = docs.join(repeated.hint("shuffle_hash"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left")
+    span = SHINGLE_WORDS - 1
+    shared = F.col("shared") - (span + 1) * F.col("edits") - span * (F.col("runs") + F.col("lines") - F.col("shared_lines"))
+    return met.where(100 * shared >= COPY_PERCENT * (F.col("words") + F.col("left") - shared)).select("id")
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents, with their columns, without the lines that repeat an earlier one.
+
+    A document that nearly equals an earlier one as a whole keeps its text:
+    near-duplicate removal judges it.  A document of which no line with a word
+    is left is dropped; null, empty and blank texts stay as they are.
+    """
+    occurrences, found = _repeats(docs)
+    repeated = written(found)
+    cut = repeated.join(_near_copies(occurrences, repeated), "id", "left_anti")
+    cut = cut.groupBy("id").agg(F.collect_set(_place_key(F.col("line_no"), F.col("line"))).alias("cut"))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"))
     # Number and hash of a line in one integer, so that sets of them are compared by hashing, however many lines there are.
-    lines = F.split("text", "\n")
+    lines = F.split("row.text", "\n")
     own = F.transform(lines, lambda line, i: _place_key(i, F.xxhash64(line_words(line))))
-    kept = F.transform(F.array_except(own, "_repeated"), lambda key: F.get(lines, F.shiftright(key, 32).cast("int")))
-    few = F.col("_repeated_words") <= MOST_REPEATED * F.regexp_count("text", F.lit(_WORD))
-    return joined.withColumn("text", F.when(few, F.array_join(kept, "\n")).otherwise(F.col("text"))).select(*docs.columns)
+    kept = F.array_join(F.transform(F.array_except(own, "cut"), lambda key: F.get(lines, F.shiftright(key, 32).cast("int"))), "\n")
+    joined = rows.join(cut.hint("shuffle_hash"), "id", "left")
+    return (
+        joined.withColumn("row", F.col("row").withField("text", F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(kept)))
+        .where(F.col("cut").isNull() | F.col("row.text").rlike(_WORD)).select("row.*")
+    )

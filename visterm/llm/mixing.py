@@ -90,8 +90,8 @@ def take_mix(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
     """
     drawn = (
         copies_to_take(docs.select("doc_id", "text", "source"), seed, **targets)
-        .groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
-        .where("_copies > 0").withColumnRenamed("doc_id", "_id")
+        .groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
     )
-    met = docs.join(drawn.hint("shuffle_hash"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
-    return met.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    met = rows.join(drawn.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("doc_id")))
+    return met.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

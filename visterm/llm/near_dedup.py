@@ -127,7 +127,11 @@ def _neighbours(agreeing: int):
         ids = table.column("doc_id").to_numpy()
         tree = table.column("tree").to_numpy()
         rows = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
-        root = _roots(len(ids), _alike(rows, _regions(tree, rows), agreeing))
+        # Rows of equal signatures follow each other; only the first of them is compared with others.
+        new = np.ones(len(ids), dtype=bool)
+        new[1:] = (rows[1:] != rows[:-1]).any(axis=1) | (tree[1:] != tree[:-1])
+        first = np.flatnonzero(new)
+        root = first[_roots(len(first), _alike(rows[first], _regions(tree[first], rows[first]), agreeing))][np.cumsum(new) - 1]
         linked = np.flatnonzero(root != np.arange(len(ids)))
         yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], names=["a", "b"])
 
@@ -268,6 +272,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     Of rows that repeat an id, one stays.  Rows without an id all stay.
     """
     dropped = near_duplicates(docs.select("doc_id", "text"), percent, shingle_words).where("not kept").select("doc_id").distinct()
-    rest = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return rest.withColumn("_turn", turn).where("_turn = 1 or doc_id is null").select(*docs.columns)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    return (
+        rows.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").withColumn("turn", turn)
+        .where("turn = 1 or doc_id is null").select("row.*")
+    )

@@ -140,6 +140,22 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     )
 
 
+def _rated(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as a struct ``row``, with a struct ``quality``."""
+    limits = adaptive_limits(docs.select("lang", "source", text_counts("text").alias("counts")))
+    rated = with_small(
+        docs.select(F.struct("*").alias("row"), text_counts("text").alias("counts")),
+        limits,
+        F.col("row.lang").eqNullSafe(F.col("lang")) & F.col("row.source").eqNullSafe(F.col("source")),
+    )
+    n_words, repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
+    usual = F.lit(True)
+    for name, rate in _rates("counts").items():
+        usual = usual & (rate <= F.col(f"limits.{name}"))
+    return rated.select("row", F.struct(*[F.col(f"counts.{c}").alias(c) for c in COUNTS], failed.alias("base_failed"), (~failed & usual).alias("kept")).alias("quality"))
+
+
 def rate_quality(docs: DataFrame, column: str = "quality") -> DataFrame:
     """All rows and columns of ``docs`` (``text``, ``lang``, ``source`` and any others) with a struct ``column`` added.
 
@@ -149,22 +165,9 @@ def rate_quality(docs: DataFrame, column: str = "quality") -> DataFrame:
     empty text fails.  Repeated rows are rated alike, and an empty table stays
     empty.
     """
-    limits = adaptive_limits(docs.select("lang", "source", text_counts("text").alias("counts")))
-    limits = limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits"))
-    rated = with_small(
-        docs.withColumn("_counts", text_counts("text")),
-        limits,
-        F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
-    )
-    n_words, repeats = F.col("_counts.n_words"), F.col("_counts.n_repeat_words")
-    failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
-    usual = F.lit(True)
-    for name, rate in _rates("_counts").items():
-        usual = usual & (rate <= F.col(f"_limits.{name}"))
-    verdict = F.struct(*[F.col(f"_counts.{c}").alias(c) for c in COUNTS], failed.alias("base_failed"), (~failed & usual).alias("kept"))
-    return rated.withColumn(column, verdict).select(*docs.columns, column)
+    return _rated(docs).select("row.*", F.col("quality").alias(column))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all quality rules, with their columns."""
-    return rate_quality(docs, "_quality").where("_quality.kept").select(*docs.columns)
+    return _rated(docs).where("quality.kept").select("row.*")
