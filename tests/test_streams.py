@@ -1,5 +1,6 @@
 from oracle import assert_matches_sql
 from visterm.plans import labels, search, streams, words
+from visterm.sources.keyed_table import current_version, read_keyed
 
 
 def test_search_request_stream_equals_batch(spark, tables_dir, out_dir):
@@ -60,3 +61,17 @@ def test_request_stream_across_batches_answers_once(spark, odd_dir, out_dir):
     _split_tables(spark, odd_dir, tables, "search_requests")
     df = streams.search_request_stream(spark, tables, out_dir=f"{out_dir}/s")
     assert_matches_sql(df, odd_dir, search.SEARCH_REQUEST_BATCH_SQL)
+
+
+def test_tables_of_one_row_per_key_across_batches(spark, odd_dir, out_dir):
+    for name, job, key, sql in (
+        ("image_files", streams.stream_image_ingest, "path", streams.STREAM_IMAGE_INGEST_SQL),
+        ("descriptors", streams.stream_word_histograms, "file_name", words.IMAGE_WORD_HISTOGRAMS_SQL),
+    ):
+        tables, out = f"{out_dir}/{name}/tables", f"{out_dir}/{name}/s"
+        _split_tables(spark, odd_dir, tables, name)
+        for _ in range(2):
+            assert_matches_sql(job(spark, tables, out_dir=out, files_per_trigger=1), odd_dir, sql)
+        stored = read_keyed(spark, f"{out}/results")
+        assert stored.count() == stored.select(key).distinct().count() > 0
+        assert current_version(spark, f"{out}/results").number > 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visterm.plans.common import output_dir
 from visterm.sources import images as I
+from visterm.sources.keyed_table import read_keyed
 from visterm.sources.tables import read_table
 
 
@@ -85,19 +86,29 @@ def descriptor_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing.unionByName(gone)
 
 
-def upsert_image_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge image files into an incremental archive, one batch per UTC day.
+def upsert_image_archive(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, days_per_merge: int = 31, buckets: int = 64
+) -> DataFrame:
+    """Merge the image files of each UTC day, in order, into an archive table of one row per path.
 
-    Each day's files become one partition of the archive log; re-running a
-    day replaces that partition only.  The returned view holds one row per
-    path with its latest bytes and the number of versions seen.
+    A daily run merges the one day that is new.  Catching up merges up to
+    ``days_per_merge`` days at once, which gives the same table with fewer
+    rewrites.  Returns each path's latest bytes and the number of versions seen.
     """
-    path = output_dir(spark, out_dir, "image-archive-log")
+    path = output_dir(spark, out_dir, "image-archive")
     # The UTC day from epoch microseconds, whatever the session time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_micros("modification_time") / F.lit(86_400_000_000)).cast("int"))
-    files = _files(spark, tables_dir).withColumn("batch_date", day)
-    I.merge_into_archive_log(files, path, "batch_date")
-    return I.archive_view(spark.read.parquet(path))
+    day = F.floor(F.unix_micros("modification_time") / F.lit(86_400_000_000))
+    files = _files(spark, tables_dir)
+    days = sorted(r[0] for r in files.select(day).distinct().collect())
+    for i in range(0, len(days), days_per_merge):
+        first, last = days[i], days[min(i + days_per_merge, len(days)) - 1]
+        # Bounds on the time itself reach the Parquet scan.
+        since, until = (F.timestamp_micros(F.lit(d * 86_400_000_000)) for d in (first, last + 1))
+        I.merge_into_archive(files.where((F.col("modification_time") >= since) & (F.col("modification_time") < until)), path, buckets=buckets)
+    archive = read_keyed(spark, path)
+    if archive is None:
+        return spark.createDataFrame([], "file_name string, modification_time timestamp, content binary, versions bigint")
+    return archive.select(F.col("path").alias("file_name"), "modification_time", "content", F.size("times").cast("long").alias("versions"))
 
 
 # Latest version of each path (greatest time).

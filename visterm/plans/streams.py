@@ -25,17 +25,17 @@ def search_request_stream(
 
 
 def stream_image_ingest(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None, files_per_trigger: int = 1000
 ) -> DataFrame:
     out, ckpt = _dirs(spark, out_dir, checkpoint, "image-ingest")
-    return jobs.stream_image_ingest(spark, tables_dir, out, ckpt)
+    return jobs.stream_image_ingest(spark, tables_dir, out, ckpt, files_per_trigger=files_per_trigger)
 
 
 def stream_word_histograms(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None, files_per_trigger: int = 1000
 ) -> DataFrame:
     out, ckpt = _dirs(spark, out_dir, checkpoint, "histogram-stream")
-    return jobs.stream_word_histograms(spark, tables_dir, out, ckpt)
+    return jobs.stream_word_histograms(spark, tables_dir, out, ckpt, files_per_trigger=files_per_trigger)
 
 
 def stream_label_lists(

@@ -1,14 +1,14 @@
 """Continuous versions of ingest, search and labelling.
 
 Each job reads a table folder as a file stream and processes micro-batches
-with ``foreachBatch``.  A batch writes its results as one partition
-(``batch_id=<epoch>``) with dynamic partition overwrite, so when Spark replays
-an epoch after a failure the replay replaces exactly what the first attempt
-wrote: no answer is lost or repeated.  Offsets (and, where a job keeps one,
+with ``foreachBatch``.  Images and histograms are merged into tables of one
+row per key, which skip an epoch they hold already.  Answers and label lists
+are written as one partition per batch (``batch_id=<epoch>``) with dynamic
+partition overwrite, so when Spark replays an epoch after a failure the replay
+replaces exactly what the first attempt wrote: no answer is lost or repeated.  Offsets (and, where a job keeps one,
 the de-duplication state) live in the checkpoint folder, so a restart resumes
-where the last committed epoch ended.  The result tables are logs; the
-``*_view`` functions collapse a log to one row per key.  Label lists keep
-keyed streaming state instead (``applyInPandasWithState``).
+where the last committed epoch ended.  Label lists keep keyed streaming state
+(``applyInPandasWithState``).
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from visterm.operators.labels import distinct_images
 from visterm.plans.search import answer_requests_from_points
 from visterm.plans.words import histograms
 from visterm.sources.fs import exists, hadoop_path, is_dir
+from visterm.sources.images import merge_into_archive
+from visterm.sources.keyed_table import merge_keyed, read_keyed
 from visterm.sources.tables import read_table, table_path
 
 BATCH_COL = "batch_id"
@@ -131,60 +133,44 @@ def search_request_stream(spark: SparkSession, tables_dir: str, out_dir: str, ch
 # -- image ingest ------------------------------------------------------------
 
 
-def archive_latest_view(log: DataFrame) -> DataFrame:
-    """One row per path: the version with the greatest time (older late arrivals never win)."""
-    best = F.max_by(F.struct("modification_time", "length", "content"), F.col("modification_time"))
-    return log.groupBy("path").agg(best.alias("v")).select("path", "v.modification_time", "v.length", "v.content")
-
-
-def stream_image_ingest(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
-    """Land image files into the archive log as they arrive; never decodes."""
-    stream = _stream(spark, tables_dir, "image_files")
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("path", "modification_time", "length", "content").dropDuplicates(
-            ["path", "modification_time"]
-        )
-        write_batch(rows, out_dir, epoch)
-
-    run_until_caught_up(stream, process, checkpoint)
-    log = _log(spark, out_dir)
-    if log is None:
+def stream_image_ingest(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Merge image files into the archive table as they arrive; never decodes."""
+    stream = _stream(spark, tables_dir, "image_files", files_per_trigger)
+    run_until_caught_up(stream, lambda batch, epoch: merge_into_archive(batch, out_dir, int(epoch)), checkpoint)
+    archive = read_keyed(spark, out_dir)
+    if archive is None:
         return spark.createDataFrame([], "path string, modification_time timestamp, length bigint, content binary")
-    return archive_latest_view(log)
+    return archive.select("path", "modification_time", "length", "content")
 
 
 # -- word histograms ---------------------------------------------------------
 
 
 def stream_word_histograms(
-    spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, codebook: str = "vw-k8"
+    spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, codebook: str = "vw-k8", files_per_trigger: int = 1000
 ) -> DataFrame:
-    """Histograms of descriptor sets as they arrive, upserted by file name.
+    """Histograms of descriptor sets as they arrive, merged into a table by file name.
 
     The codebook is collected (size-checked) once, before the stream starts.
+    A set that arrives again brings the same histogram, so either may stay.
     """
     words = read_table(spark, tables_dir, "visual_words").where(F.col("codebook") == codebook)
     books = collect_codebooks(spark, words.select("cluster_id", "centroid"))
     ids = [int(x) for x in books[None].ids] if None in books else []
-    stream = _stream(spark, tables_dir, "descriptors")
+    stream = _stream(spark, tables_dir, "descriptors", files_per_trigger)
+    merged = {"counts": F.max("counts"), "total": F.max("total")}
 
     def process(batch: DataFrame, epoch: int) -> None:
         pts = explode_descriptors(distinct_descriptor_sets(batch))
-        assigned = assign_points(spark, pts, books)
-        write_batch(histograms(assigned, ids), out_dir, epoch)
+        found = histograms(assign_points(spark, pts, books), ids).persist()
+        merge_keyed(found, out_dir, "file_name", merged, int(epoch))
+        found.unpersist()
 
     run_until_caught_up(stream, process, checkpoint)
-    log = _log(spark, out_dir)
-    if log is None:
+    table = read_keyed(spark, out_dir)
+    if table is None:
         return spark.createDataFrame([], "file_name string, counts array<bigint>, total bigint")
-    return histogram_view(log)
-
-
-def histogram_view(log: DataFrame) -> DataFrame:
-    """One histogram per file: the one written by the latest batch."""
-    latest = F.max_by(F.struct("counts", "total"), F.col(BATCH_COL))
-    return log.groupBy("file_name").agg(latest.alias("h")).select("file_name", "h.counts", "h.total")
+    return table.select("file_name", "counts", "total")
 
 
 # -- label lists -------------------------------------------------------------
