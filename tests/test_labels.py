@@ -1,4 +1,6 @@
 import glob
+import json
+import os
 
 import pytest
 
@@ -34,3 +36,22 @@ def test_build_image_labels_writes_csv(spark, tables_dir, out_dir):
     for sub in ("facts", "super_categories", "category_names"):
         assert glob.glob(f"{out_dir}/{sub}/part-*.csv")
     assert facts.count() > 0
+
+
+def test_documents_that_reuse_ids_do_not_mix(spark, out_dir):
+    """Two made-up documents with the same image and category ids for different things."""
+    for split, file_name, name, pairs in (
+        ("new", "a.png", 'pot, "clay"', [(1, 7), (1, 7), (1, None), (1, 9), (2, 7)]),
+        ("old", "b.png", "crème brûlée", [(1, 7), (1, 8)]),
+    ):
+        categories = [{"id": 7, "supercategory": f"{split} things", "name": name}] + [{"id": 8, "supercategory": "x", "name": "y"}] * (split == "old")
+        os.makedirs(f"{out_dir}/docs/split={split}")
+        with open(f"{out_dir}/docs/split={split}/d.json", "w") as f:
+            json.dump({"images": [{"id": 1, "file_name": file_name}], "categories": categories,
+                       "annotations": [{"image_id": i, "category_id": c} for i, c in pairs]}, f)
+    got = {tuple(r) for r in labels.label_documents(spark, f"{out_dir}/docs", f"{out_dir}/labels").collect()}
+    assert got == {
+        ("new", 1, 7, "new things", 'pot, "clay"', "a.png"), ("old", 1, 7, "old things", "crème brûlée", "b.png"), ("old", 1, 8, "x", "y", "b.png")
+    }
+    lists = labels.read_csv(spark, f"{out_dir}/labels/category_names/split=old", labels.LABEL_LIST_SCHEMA).collect()
+    assert [tuple(r) for r in lists] == [("b.png", "crème brûlée,y")]

@@ -69,37 +69,43 @@ def image_label_occurrences(facts: DataFrame) -> DataFrame:
     return facts.groupBy("image_path", F.col("super_category").alias("label")).agg(F.count(F.lit(1)).alias("m"))
 
 
-def cluster_label_counts(history: DataFrame, facts: DataFrame) -> DataFrame:
-    """``fit, iteration, cluster_id, label, n``: label occurrences over a cluster's member entries.
+def listed_label_occurrences(lists: DataFrame) -> DataFrame:
+    """As :func:`image_label_occurrences`, from stored lists ``image_path, super_category`` of comma-joined labels."""
+    labels = lists.select("image_path", F.explode(F.split("super_category", ",")).alias("label"))
+    return labels.groupBy("image_path", "label").agg(F.count(F.lit(1)).alias("m"))
+
+
+def member_label_counts(members: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Label occurrences ``n`` over counted members: the columns before ``file_name, n``, and ``label``.
 
     Members are matched by base name to image files.  Entries are counted per
     distinct name first, so the join sees each (cluster, image) once.
     """
-    members = membership_long(history).withColumn("image_path", file_basename("file_name"))
-    members = members.groupBy("fit", "iteration", "cluster_id", "image_path").agg(F.sum("n").alias("n"))
-    labels = image_label_occurrences(facts)
-    return (
-        members.join(labels, "image_path")
-        .groupBy("fit", "iteration", "cluster_id", "label")
-        .agg(F.sum(F.col("n") * F.col("m")).cast("long").alias("n"))
-    )
+    keys = [c for c in members.columns if c not in ("file_name", "n")]
+    named = members.withColumn("image_path", file_basename("file_name")).groupBy(*keys, "image_path").agg(F.sum("n").alias("n"))
+    return named.join(occurrences, "image_path").groupBy(*keys, "label").agg(F.sum(F.col("n") * F.col("m")).cast("long").alias("n"))
+
+
+def cluster_label_counts(history: DataFrame, facts: DataFrame) -> DataFrame:
+    """``fit, iteration, cluster_id, label, n``: label occurrences over a cluster's member entries."""
+    return member_label_counts(membership_long(history), image_label_occurrences(facts))
 
 
 def cluster_purity(history: DataFrame, label_counts: DataFrame) -> DataFrame:
     """History rows with ``cluster_purity`` = label occurrences / (size x distinct labels).
 
     This is the mean over labels of count / size, with repeats counted, so it
-    can exceed 1; it is null when no member has a label.
+    can exceed 1; it is null when no member has a label.  Clusters are told
+    apart by ``label_counts``' columns other than ``label`` and ``n``.
     """
-    per_cluster = label_counts.groupBy("fit", "iteration", "cluster_id").agg(
+    keys = [c for c in label_counts.columns if c not in ("label", "n")]
+    per_cluster = label_counts.groupBy(*keys).agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_labels")
     )
     purity = F.try_divide(
         F.col("occurrences").cast("double"), (F.col("cluster_size") * F.col("distinct_labels")).cast("double")
     )
-    return history.join(per_cluster, ["fit", "iteration", "cluster_id"], "left").withColumn(
-        "cluster_purity", purity
-    )
+    return history.join(per_cluster, keys, "left").withColumn("cluster_purity", purity)
 
 
 def chart_series(df: DataFrame, value: str, alias: str | None = None) -> DataFrame:

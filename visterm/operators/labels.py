@@ -51,12 +51,13 @@ def _joined(label: str) -> Column:
     return F.array_join(F.transform(ordered, lambda s: s[label]), ",")
 
 
-def image_label_lists(facts: DataFrame, label: str) -> DataFrame:
+def image_label_lists(facts: DataFrame, label: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Per image file, ``label`` of each fact joined with ',' by category id then image id.
 
-    A group holds one image file's facts, bounded by the number of categories.
+    Facts that differ in ``by`` make lists of their own.  A group holds one
+    image file's facts, bounded by the number of categories.
     """
-    return facts.groupBy("image_path").agg(_joined(label).alias(label))
+    return facts.groupBy(*by, "image_path").agg(_joined(label).alias(label))
 
 
 def category_image_counts(annotations: DataFrame, categories: DataFrame) -> DataFrame:

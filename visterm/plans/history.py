@@ -60,7 +60,7 @@ def _purity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loss and purity per fit, iteration and cluster; written as Parquet and exported as CSV."""
     report = _purity(spark, tables_dir).select("fit", "iteration", "cluster_id", "loss", "cluster_purity")
-    return _write_report(spark, report, out_dir, "analysis-report")
+    return write_report(spark, report, out_dir, "analysis-report")
 
 
 def loss_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,19 +92,25 @@ def _visual(spark: SparkSession, tables_dir: str, weights: list[list[float]]) ->
     )
 
 
-def cluster_visual_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Projected centroid and size per fit, iteration and cluster; written as Parquet and exported as CSV."""
-    weights = P.model_weights(descriptor_model(spark, tables_dir))
-    return _write_report(spark, _visual(spark, tables_dir, weights), out_dir, "visual-report")
+def cluster_visual_report(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Projected centroid and size per fit, iteration and cluster; written as Parquet and exported as CSV.
+
+    This and the other projecting jobs load the component model stored at
+    ``model_path``; without one they fit it on all descriptors.
+    """
+    weights = P.model_weights(descriptor_model(spark, tables_dir, model_path))
+    return write_report(spark, _visual(spark, tables_dir, weights), out_dir, "visual-report")
 
 
-def cluster_trajectory_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weights = P.model_weights(descriptor_model(spark, tables_dir))
+def cluster_trajectory_frames(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    weights = P.model_weights(descriptor_model(spark, tables_dir, model_path))
     return H.trajectory_frames(_visual(spark, tables_dir, weights))
 
 
-def component_axis_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weights = P.model_weights(descriptor_model(spark, tables_dir))
+def component_axis_bounds(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    weights = P.model_weights(descriptor_model(spark, tables_dir, model_path))
     return H.axis_bounds(_visual(spark, tables_dir, weights))
 
 
@@ -114,6 +120,7 @@ def select_report_frame(
     fit: str | None = None,
     iteration: int = 0,
     cluster_id: int | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """One cluster's visual-report row; defaults pick the smallest fit and cluster id."""
     hist = history(spark, tables_dir)
@@ -125,7 +132,7 @@ def select_report_frame(
     if cluster_id is None:
         return frame.limit(0).select("fit", "iteration", "cluster_id", F.lit(None).cast("double").alias("component1"),
                                      F.lit(None).cast("double").alias("component2"), "cluster_size")
-    weights = P.model_weights(descriptor_model(spark, tables_dir))
+    weights = P.model_weights(descriptor_model(spark, tables_dir, model_path))
     one = frame.where(F.col("cluster_id") == F.lit(cluster_id))
     return P.project(one, weights).select("fit", "iteration", "cluster_id", "component1", "component2", "cluster_size")
 
@@ -151,13 +158,13 @@ def analyze_cluster_history(
     visual = combined.select("fit", "iteration", "cluster_id", "component1", "component2", "cluster_size")
     analysis = combined.select("fit", "iteration", "cluster_id", "loss", "cluster_purity")
     run_concurrently(
-        lambda: _write_report(spark, visual, f"{base}/visual"),
-        lambda: _write_report(spark, analysis, f"{base}/analysis"),
+        lambda: write_report(spark, visual, f"{base}/visual"),
+        lambda: write_report(spark, analysis, f"{base}/analysis"),
     )
     return combined
 
 
-def _write_report(spark: SparkSession, report: DataFrame, out_dir: str | None, name: str = "report") -> DataFrame:
+def write_report(spark: SparkSession, report: DataFrame, out_dir: str | None, name: str = "report") -> DataFrame:
     """Write a report as Parquet (``table/``) and headed CSV (``csv/``), replacing earlier ones."""
     base = output_dir(spark, out_dir, name)
     report.write.mode("overwrite").parquet(f"{base}/table")

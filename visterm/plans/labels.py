@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visterm.operators import labels as L
-from visterm.plans.common import output_dir
-from visterm.sources.label_files import read_csv, write_csv
+from visterm.plans.common import output_dir, run_concurrently
+from visterm.sources.label_files import document_facts, read_annotation_documents, read_csv, write_csv
 from visterm.sources.tables import read_table
 
 
@@ -38,6 +38,25 @@ def build_image_labels(spark: SparkSession, tables_dir: str, out_dir: str | None
     return facts
 
 
+def label_documents(spark: SparkSession, documents: str, out_dir: str | None = None, by: str = "split") -> DataFrame:
+    """Label images straight from annotation documents, each from its own arrays only.
+
+    ``by`` is the partition column of the ``documents`` folder that names a
+    document set.  Writes ``facts/``, ``super_categories/`` and
+    ``category_names/`` as headed CSV with a folder per set, replacing earlier
+    output, and returns the facts.
+    """
+    base = output_dir(spark, out_dir, "document-labels")
+    document_facts(read_annotation_documents(spark, documents), [by]).write.mode("overwrite").parquet(f"{base}/table")
+    facts = spark.read.parquet(f"{base}/table")
+    run_concurrently(
+        lambda: write_csv(facts, f"{base}/facts", by=(by,)),
+        lambda: write_csv(L.image_label_lists(facts, "super_category", (by,)), f"{base}/super_categories", by=(by,)),
+        lambda: write_csv(L.image_label_lists(facts, "category_name", (by,)), f"{base}/category_names", by=(by,)),
+    )
+    return facts
+
+
 def image_super_category_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.image_label_lists(label_facts(spark, tables_dir), "super_category")
 

@@ -18,7 +18,7 @@ from visterm.operators.assign import assign_points, collect_codebooks
 from visterm.operators.descriptors import explode_descriptors, named_descriptor_sets
 from visterm.operators.history import image_label_occurrences
 from visterm.plans.common import VALID_POINTS_SQL, codebook_words, output_dir, squared_distance_sql, valid_points
-from visterm.plans.history import facts
+from visterm.plans.history import descriptor_model, facts
 from visterm.plans.training import stored_codebook
 from visterm.session import checkpoint_root
 from visterm.sources.tables import read_table
@@ -155,8 +155,11 @@ def approx_descriptor_pca(spark: SparkSession, tables_dir: str, max_angle: float
     return P.fit_pca_on_part(spark, valid_points(spark, tables_dir), max_angle)[0]
 
 
-def project_centroids_pca(spark: SparkSession, tables_dir: str, codebook: str = "vw-k100") -> DataFrame:
-    model = P.fit_pca(spark, valid_points(spark, tables_dir))
+def project_centroids_pca(
+    spark: SparkSession, tables_dir: str, codebook: str = "vw-k100", model_path: str | None = None
+) -> DataFrame:
+    """A codebook's centroids on the component model stored at ``model_path``, or on one fitted on all descriptors."""
+    model = descriptor_model(spark, tables_dir, model_path)
     return P.project(codebook_words(spark, tables_dir, codebook), P.model_weights(model)).select(
         "cluster_id", "component1", "component2"
     )

@@ -27,9 +27,9 @@ _CSV_READ = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as headed CSV files, replacing earlier output by default."""
-    df.write.mode(mode).options(**_CSV_WRITE).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", by: tuple[str, ...] = ()) -> None:
+    """Write a table as headed CSV files, replacing earlier output by default; rows that differ in ``by`` go to folders of their own."""
+    df.write.mode(mode).options(**_CSV_WRITE).partitionBy(*by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -85,7 +85,8 @@ def document_images(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def document_categories(docs: DataFrame) -> DataFrame:
-    return docs.select(F.inline("categories")).select(
+    return docs.select("source_file", F.inline("categories")).select(
+        "source_file",
         F.col("id").alias("category_id"),
         F.col("supercategory").alias("super_category"),
         F.col("name").alias("category_name"),
@@ -101,3 +102,19 @@ def document_pairs(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     anns = docs.select(*keep, "source_file", F.inline("annotations"))
     imgs = document_images(docs).select("source_file", "image_id")
     return anns.join(imgs, ["source_file", "image_id"], "left_semi").select(*keep, "image_id", "category_id")
+
+
+def document_facts(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Label facts of every document from its own arrays: ``image_id, category_id, super_category, category_name, image_path``.
+
+    A document's repeated pairs count once.  Pairs of an unknown or null
+    category, or of an image that the document doesn't list, give nothing.
+    Documents may use the same ids for different images and categories.
+    """
+    keep = keep or []
+    pairs = docs.select(*keep, "source_file", F.inline("annotations")).distinct()
+    categories = document_categories(docs).dropDuplicates(["source_file", "category_id"])
+    images = document_images(docs).dropDuplicates(["source_file", "image_id"])
+    return pairs.join(categories, ["source_file", "category_id"]).join(images, ["source_file", "image_id"]).select(
+        *keep, "image_id", "category_id", "super_category", "category_name", "image_path"
+    )

@@ -1,17 +1,18 @@
-"""Storage of k-means fits: one snapshot folder per iteration.
+"""Storage of k-means fits: one folder per run, with one snapshot per iteration.
 
 Layout of a fit folder::
 
-    _run/              one row: run_id, max_iter (the fit that owns the folder)
-    Iteration-00000/   one table holding both row kinds of the round:
-                       centroid rows: run_id, iteration, cluster_id, centroid, cluster_size, sse, loss
-                       member rows:   run_id, iteration, cluster_id, file_name, n
-    Iteration-00001/...
+    _run/                                     one row: run_id, max_iter (the current run)
+    run-<run_id>/Iteration-00000/
+        kind=centroids/                       run_id, iteration, cluster_id, centroid, cluster_size, sse, loss
+        kind=members/                         iteration, cluster_id, file_name, n
+    run-<run_id>/Iteration-00001/...
 
 An iteration is written by one job that commits with a ``_SUCCESS`` marker,
-so it is complete exactly when its folder holds one.  A new fit writes a
-fresh ``run_id``; iterations left over from an earlier, longer fit carry
-another id and are never read, so nothing has to be deleted to replace a fit.
+so it is complete exactly when its folder holds one.  A new fit at the same
+place gets a folder of its own and replaces all iterations of the earlier one
+by pointing ``_run`` to it.  Codebooks and reports never read member rows they
+don't need.
 """
 
 from __future__ import annotations
@@ -36,10 +37,7 @@ CENTROIDS_SCHEMA = T.StructType(
         T.StructField("loss", T.DoubleType(), True),
     ]
 )
-ITERATION_SCHEMA = T.StructType(
-    CENTROIDS_SCHEMA.fields
-    + [T.StructField("file_name", T.StringType(), True), T.StructField("n", T.LongType(), True)]
-)
+MEMBERS_SCHEMA = "iteration int, cluster_id bigint, file_name string, n bigint"
 RUN_SCHEMA = T.StructType(
     [T.StructField("run_id", T.StringType(), False), T.StructField("max_iter", T.IntegerType(), False)]
 )
@@ -61,77 +59,50 @@ def current_run(spark: SparkSession, fit_dir: str) -> tuple[str, int] | None:
     return (row["run_id"], int(row["max_iter"])) if row else None
 
 
+def iteration_path(fit_dir: str, run_id: str, iteration: int) -> str:
+    return f"{fit_dir}/run-{run_id}/{iteration_dir_name(iteration)}"
+
+
 def write_iteration(fit_dir: str, iteration: int, run_id: str, centroids: DataFrame, members: DataFrame) -> None:
     """Write one iteration's centroid rows and member rows ``cluster_id, file_name, n`` in one job."""
-    cents = centroids.select(*[F.col(f.name) for f in CENTROIDS_SCHEMA.fields]).withColumn(
-        "file_name", F.lit(None).cast("string")
-    ).withColumn("n", F.lit(None).cast("long"))
+    cents = centroids.select(*[F.col(f.name) for f in CENTROIDS_SCHEMA.fields], F.lit("centroids").alias("kind"))
     mems = members.select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(iteration).cast("int").alias("iteration"),
-        F.col("cluster_id").cast("long").alias("cluster_id"),
-        F.lit(None).cast("array<double>").alias("centroid"),
-        F.lit(None).cast("long").alias("cluster_size"),
-        F.lit(None).cast("double").alias("sse"),
-        F.lit(None).cast("double").alias("loss"),
-        "file_name",
-        F.col("n").cast("long").alias("n"),
+        F.lit(iteration).cast("int").alias("iteration"), F.col("cluster_id").cast("long").alias("cluster_id"),
+        "file_name", F.col("n").cast("long").alias("n"), F.lit("members").alias("kind"),
     )
-    cents.unionByName(mems).write.mode("overwrite").parquet(f"{fit_dir}/{iteration_dir_name(iteration)}")
+    both = cents.unionByName(mems, allowMissingColumns=True)
+    both.write.mode("overwrite").partitionBy("kind").parquet(iteration_path(fit_dir, run_id, iteration))
 
 
 def complete_iterations(spark: SparkSession, fit_dir: str, run_id: str, max_iter: int) -> list[int]:
     """Iterations 0, 1, ... of this run whose snapshot committed, stopping at the first gap."""
     committed = []
     for t in range(max_iter):
-        if not exists(spark, f"{fit_dir}/{iteration_dir_name(t)}/_SUCCESS"):
+        if not exists(spark, f"{iteration_path(fit_dir, run_id, t)}/_SUCCESS"):
             break
         committed.append(t)
-    if not committed:
-        return []
-    paths = [f"{fit_dir}/{iteration_dir_name(t)}" for t in committed]
-    owned = {
-        int(r["iteration"])
-        for r in spark.read.schema(ITERATION_SCHEMA).parquet(*paths)
-        .where(F.col("run_id") == F.lit(run_id))
-        .select("iteration")
-        .distinct()
-        .collect()
-    }
-    done = []
-    for t in committed:
-        if t not in owned:
-            break
-        done.append(t)
-    return done
+    return committed
+
+
+def _read(spark: SparkSession, fit_dir: str, kind: str, schema: T.StructType | str, iterations: list[int] | None = None) -> DataFrame:
+    """Rows of one kind from the complete iterations of the current run, or from some of them."""
+    run = current_run(spark, fit_dir)
+    complete = complete_iterations(spark, fit_dir, *run) if run else []
+    wanted = complete if iterations is None else [t for t in iterations if t in complete]
+    paths = [f"{iteration_path(fit_dir, run[0], t)}/kind={kind}" for t in wanted]
+    # A fit of no points has no members.
+    paths = [p for p in paths if exists(spark, p)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_fit(spark: SparkSession, fit_dir: str) -> DataFrame:
     """Centroid rows of every complete iteration of the folder's current run."""
-    run = current_run(spark, fit_dir)
-    if run is None:
-        return spark.createDataFrame([], CENTROIDS_SCHEMA)
-    run_id, max_iter = run
-    its = complete_iterations(spark, fit_dir, run_id, max_iter)
-    if not its:
-        return spark.createDataFrame([], CENTROIDS_SCHEMA)
-    paths = [f"{fit_dir}/{iteration_dir_name(t)}" for t in its]
-    rows = spark.read.schema(ITERATION_SCHEMA).parquet(*paths)
-    return rows.where((F.col("run_id") == F.lit(run_id)) & F.col("file_name").isNull()).select(
-        *[f.name for f in CENTROIDS_SCHEMA.fields]
-    )
+    return _read(spark, fit_dir, "centroids", CENTROIDS_SCHEMA)
 
 
 def read_members(spark: SparkSession, fit_dir: str) -> DataFrame:
     """Member rows ``iteration, cluster_id, file_name, n`` of every complete iteration of the current run."""
-    run = current_run(spark, fit_dir)
-    its = complete_iterations(spark, fit_dir, *run) if run else []
-    if not its:
-        return spark.createDataFrame([], "iteration int, cluster_id bigint, file_name string, n bigint")
-    rows = spark.read.schema(ITERATION_SCHEMA).parquet(*[f"{fit_dir}/{iteration_dir_name(t)}" for t in its])
-    return rows.where((F.col("run_id") == F.lit(run[0])) & F.col("file_name").isNotNull()).select(
-        "iteration", "cluster_id", "file_name", "n"
-    )
+    return _read(spark, fit_dir, "members", MEMBERS_SCHEMA)
 
 
 def read_snapshot_folders(spark: SparkSession, path: str) -> DataFrame:
@@ -160,12 +131,9 @@ def write_snapshot_folder(snapshot: DataFrame, path: str, iteration: int) -> Non
 
 
 def codebook_at(spark: SparkSession, fit_dir: str, iteration: int | None = None) -> DataFrame:
-    """``cluster_id, centroid`` of one iteration of a fit (the last complete one by default).
-
-    Only the id and centroid columns are read; member rows are filtered out
-    in the scan.
-    """
-    fit = read_fit(spark, fit_dir)
+    """``cluster_id, centroid`` of one iteration of a fit (the last complete one by default); nothing else is read."""
     if iteration is None:
-        iteration = fit.agg(F.max("iteration")).first()[0]
-    return fit.where(F.col("iteration") == F.lit(iteration)).select("cluster_id", "centroid")
+        run = current_run(spark, fit_dir)
+        complete = complete_iterations(spark, fit_dir, *run) if run else []
+        iteration = complete[-1] if complete else 0
+    return _read(spark, fit_dir, "centroids", CENTROIDS_SCHEMA, [iteration]).select("cluster_id", "centroid")
