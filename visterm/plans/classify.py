@@ -1,6 +1,9 @@
-"""Learning image labels from visual content: does an image show a pedestrian?
+"""Learning image labels from visual content.
 
-Each image becomes one feature vector built from its descriptors: the
+``image_label_classifier`` tells whether an image shows a pedestrian, and
+``caption_new_images`` suggests super-categories for new images.
+
+For the classifier, each image becomes one feature vector built from its descriptors: the
 normalised bag-of-visual-words histogram over a codebook, next to the mean of
 its descriptors.  A logistic regression (MLlib, distributed training) is
 fitted on the train split only and scores the val split; val labels are used
@@ -18,8 +21,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visterm.functions.vectors import file_basename
-from visterm.operators.assign import assign_points, collect_codebooks
+from visterm.functions.vectors import DESCRIPTOR_WIDTH, file_basename
+from visterm.operators.assign import Codebook, assign_points, collect_codebooks
+from visterm.operators.captions import label_evidence, rank_labels
+from visterm.operators.kmeans import minibatch_kmeans
 from visterm.operators.labels import distinct_images
 from visterm.plans.common import codebook_words, output_dir, valid_points
 from visterm.sources.tables import read_table
@@ -100,3 +105,47 @@ def evaluate(spark: SparkSession, scores: DataFrame, labels: DataFrame, path: st
     return metrics
 
 
+#: Points that each learned word should have, at least on average; a small collection gets fewer words.
+POINTS_PER_WORD = 8
+
+
+def caption_new_images(spark: SparkSession, tables_dir: str, words: int = 256, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Suggest super-categories for every image file outside the train split, likelier ones first.
+
+    Learns a codebook and what its words say about each super-category from
+    the files of the train split only; no other labels are read.  Without any
+    train images, all scores are equal.  The word counts and the model are
+    stored under the output folder.
+    """
+    base = output_dir(spark, out_dir, "captions")
+    records = distinct_images(read_table(spark, tables_dir, "images"), ("image_id", "file_name", "split")).where("split = 'train'")
+    train = records.select(F.col("file_name").alias("base")).distinct().withColumn("train", F.lit(True))
+    points = valid_points(spark, tables_dir).withColumn("base", file_basename("file_name")).join(train, "base", "left")
+    points.select("file_name", "pos", "vector", F.coalesce("train", F.lit(False)).alias("train")).write.mode("overwrite").parquet(f"{base}/points")
+    points = spark.read.parquet(f"{base}/points")
+    known = points.where("train")
+    k = min(words, known.count() // POINTS_PER_WORD)
+    if k:
+        book, _ = minibatch_kmeans(spark, known, k, batch_size=64 * k, steps=5, seed=seed)
+    else:
+        # One word for all points: it says nothing.
+        book = Codebook.from_pairs([(0, [0.0] * DESCRIPTOR_WIDTH)])
+    counted = assign_points(spark, points, {None: book}).groupBy("file_name", "train", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    counted.write.mode("overwrite").parquet(f"{base}/words")
+    counts = spark.read.parquet(f"{base}/words")
+
+    categories = read_table(spark, tables_dir, "categories").select("category_id", "super_category")
+    labels = sorted(r[0] for r in categories.select("super_category").distinct().collect())
+    shown = (
+        read_table(spark, tables_dir, "annotations").select("image_id", "category_id").join(records, "image_id")
+        .join(categories, "category_id").select(F.col("file_name").alias("base"), F.col("super_category").alias("label")).distinct()
+    )
+    learned = counts.where("train").select("file_name", "cluster_id", "n")
+    truth = learned.select("file_name").distinct().withColumn("base", file_basename("file_name")).join(shown, "base").select("file_name", "label")
+    evidence, prior = label_evidence(learned, truth, labels)
+    evidence.write.mode("overwrite").parquet(f"{base}/evidence")
+    prior.write.mode("overwrite").parquet(f"{base}/prior")
+    ranked = rank_labels(
+        counts.where("not train").select("file_name", "cluster_id", "n"), spark.read.parquet(f"{base}/evidence"), spark.read.parquet(f"{base}/prior")
+    )
+    return ranked.select("file_name", F.col("label").alias("super_category"), "score", "rank")
