@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from visterm.llm.quality import keep_good, rate_quality
+from visterm.llm.quality import adaptive_limits, keep_good, rate_quality
 
 
 def counts(text):
@@ -63,3 +64,28 @@ def test_a_source_of_junk_does_not_set_its_own_standard(spark):
         rows.append((i, " ".join(f"word{rng.randrange(5000)}" + "#$" * (junk and rng.random() < 0.8) for _ in range(80)), "en", source, junk))
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
     assert {r["doc_id"] for r in keep_good(df).collect()} == {r[0] for r in rows if not r[4]}
+
+
+def test_limits_equal_those_of_exact_quartiles_in_every_run(spark):
+    """Made-up counts of one language with two sources."""
+    rng = random.Random(7)
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
+    rows = [("en", rng.choice("ab"), (100, 1000, rng.randrange(60), 0, rng.randrange(100), rng.randrange(500), 10)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, f"lang string, source string, counts struct<{', '.join(f'{n}: long' for n in names)}>")
+
+    def limit(group, part, whole, least):
+        rates = sorted(r[2][part] / r[2][whole] for r in rows if r[1] in group)
+        low, high = rates[-(-len(rates) // 4) - 1], rates[-(-3 * len(rates) // 4) - 1]
+        return high + max(4 * (high - low), least), len(rates)
+
+    def limits():
+        return {r["source"]: r["limits"] for r in adaptive_limits(df.repartition(rng.randint(1, 9))).collect()}
+
+    got = limits()
+    assert got == limits()
+    for name, part, whole, least in (("symbol_rate", 2, 0, 0.1), ("repeat_rate", 4, 0, 0.2), ("capital_rate", 5, 1, 0.2)):
+        together, _ = limit("ab", part, whole, least)
+        own = {s: limit(s, part, whole, least) for s in "ab"}
+        for source, (value, n) in own.items():
+            mixed = (n * value + 200 * together) / (n + 200)
+            assert got[source][name] == pytest.approx(min(mixed, min(v for v, _ in own.values())), abs=1e-6)

@@ -1,8 +1,8 @@
 """Quality rules whose thresholds follow each language and source.
 
-Every text is measured once.  Quantile sketches of the measures are built per
-language and source and merged per language, so one pass over the corpus gives
-every group its own usual range.  A document far above the usual range of its
+Quantile sketches of the texts' measures are built per language and source and
+merged per language, so one pass over the corpus gives every group its own
+usual range.  The sketches are histograms, so that every run finds the same.  A document far above the usual range of its
 group is rejected.  Because the limit is a distance from the quartiles, not a
 quantile itself, a group without outliers loses nothing.  No source may exceed
 the median limit of its language's sources, so one that is mostly junk does not
@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from visterm.llm.frames import saved, with_small
+from visterm.llm.frames import saved, with_small, written
 from visterm.llm.words import mix, slices, span_hashes, split_words, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -29,6 +29,8 @@ RULES = {"symbol_rate": 0.1, "capital_rate": 0.2, "repeat_rate": 0.2, "dup_line_
 FENCE = 4.0
 #: A group of this many documents weighs as much as its whole language in its limits.
 PRIOR_DOCUMENTS = 200
+#: Sketches count rates in steps of one part in this many.
+BINS = 1000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
 
@@ -102,12 +104,24 @@ def _rates(counts: str) -> dict[str, Column]:
     }
 
 
-def _limits(sketches: dict[str, Column]) -> list[Column]:
-    out = []
-    for name, sketch in sketches.items():
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        out.append((high + F.greatest(FENCE * (high - low), F.lit(RULES[name]))).alias(name))
-    return out
+def _sketches(measured: DataFrame) -> DataFrame:
+    """Histograms of all rates per ``lang`` and ``source``: ``rule``, ``bin``, ``n``.  Adding up the rows of groups merges them."""
+    bins = [F.struct(F.lit(name).alias("rule"), F.round(rate * BINS).cast("long").alias("bin")) for name, rate in _rates("counts").items()]
+    return measured.select("lang", "source", F.inline(F.array(*bins))).groupBy("lang", "source", "rule", "bin").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _limits(sketches: DataFrame, *group: str) -> DataFrame:
+    """The limit of every rate for each ``group``, as a struct ``limits``, and its documents ``n``."""
+    whole = Window.partitionBy(*group, "rule")
+    upto, total = F.sum("n").over(whole.orderBy("bin")), F.sum("n").over(whole)
+    placed = sketches.select(*group, "rule", (F.col("bin") / BINS).alias("rate"), (upto / total).alias("upto"), total.alias("total"))
+    low, high = (F.min(F.when(F.col("upto") >= q, F.col("rate"))) for q in (0.25, 0.75))
+    rules = placed.groupBy(*group, "rule").agg(F.max("total").alias("n"), low.alias("low"), high.alias("high"))
+    least = F.element_at(F.create_map(*[F.lit(x) for item in RULES.items() for x in item]), F.col("rule"))
+    limit = F.col("high") + F.greatest(FENCE * (F.col("high") - F.col("low")), least)
+    return rules.groupBy(*group).agg(
+        F.max("n").alias("n"), F.struct(*[F.max(F.when(F.col("rule") == name, limit)).alias(name) for name in RULES]).alias("limits")
+    )
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
@@ -117,17 +131,10 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     weighing more the more documents it has.  The median of the own limits of
     the language's sources caps the result; of two middle ones, the lower counts.
     """
-    groups = saved(
-        measured.select("lang", "source", *[c.alias(n) for n, c in _rates("counts").items()])
-        .groupBy("lang", "source")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in RULES])
-    )
-    own = groups.select("lang", "source", "n", F.struct(*_limits({n: F.col(n) for n in RULES})).alias("own"))
-    language = (
-        groups.groupBy("lang")
-        .agg(*[F.kll_merge_agg_double(n).alias(n) for n in RULES])
-        .select(F.col("lang").alias("_lang"), F.struct(*_limits({n: F.col(n) for n in RULES})).alias("all"))
-    )
+    groups = saved(_sketches(measured))
+    own = _limits(groups, "lang", "source").withColumnRenamed("limits", "own")
+    merged = groups.groupBy("lang", "rule", "bin").agg(F.sum("n").alias("n"))
+    language = _limits(merged, "lang").select(F.col("lang").alias("_lang"), F.col("limits").alias("all"))
     weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
     mixed = own.join(language, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         "lang", "source", *[(weight * F.col(f"own.{n}") + (1 - weight) * F.col(f"all.{n}")).alias(n) for n in RULES]
@@ -140,14 +147,9 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     )
 
 
-def _rated(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as a struct ``row``, with a struct ``quality``."""
-    limits = adaptive_limits(docs.select("lang", "source", text_counts("text").alias("counts")))
-    rated = with_small(
-        docs.select(F.struct("*").alias("row"), text_counts("text").alias("counts")),
-        limits,
-        F.col("row.lang").eqNullSafe(F.col("lang")) & F.col("row.source").eqNullSafe(F.col("source")),
-    )
+def _judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each ``row`` with its verdict ``quality``, from ``rows`` of ``row`` (with ``lang`` and ``source``) and ``counts``."""
+    rated = with_small(rows, limits, F.col("row.lang").eqNullSafe(F.col("lang")) & F.col("row.source").eqNullSafe(F.col("source")))
     n_words, repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
     usual = F.lit(True)
@@ -157,7 +159,7 @@ def _rated(docs: DataFrame) -> DataFrame:
 
 
 def rate_quality(docs: DataFrame, column: str = "quality") -> DataFrame:
-    """All rows and columns of ``docs`` (``text``, ``lang``, ``source`` and any others) with a struct ``column`` added.
+    """All rows and columns of ``docs`` but ``text``, with a struct ``column`` added; needs ``text``, ``lang`` and ``source``.
 
     The struct holds the counts of ``text_counts``, ``base_failed`` (under 50
     words, or more than half of the words in repeated three-word windows) and
@@ -165,9 +167,13 @@ def rate_quality(docs: DataFrame, column: str = "quality") -> DataFrame:
     empty text fails.  Repeated rows are rated alike, and an empty table stays
     empty.
     """
-    return _rated(docs).select("row.*", F.col("quality").alias(column))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    rows = written(docs.select(F.struct(*others).alias("row"), text_counts("text").alias("counts")))
+    return _judged(rows, adaptive_limits(rows.select("row.lang", "row.source", "counts"))).select("row.*", F.col("quality").alias(column))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all quality rules, with their columns."""
-    return _rated(docs).where("quality.kept").select("row.*")
+    limits = adaptive_limits(docs.select("lang", "source", text_counts("text").alias("counts")))
+    rows = docs.select(F.struct("*").alias("row"), text_counts("text").alias("counts"))
+    return _judged(rows, limits).where("quality.kept").select("row.*")
