@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visterm.operators.descriptors import explode_descriptors as explode
 from visterm.operators.descriptors import validate_descriptor_sets as validate
+from visterm.operators.ranks import ranked
 from visterm.plans.common import VALID_POINTS_SQL, descriptor_sets, output_dir, valid_points
 from visterm.sources.text import parse_vector_lines, write_vector_lines
 
@@ -24,16 +26,9 @@ def validate_descriptor_sets(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def numbered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid points numbered 0, 1, ... by file name then position.
-
-    The numbering is a global rank: Spark range-partitions the points by key,
-    numbers each partition, and offsets each by the sizes of those before it,
-    so no single task holds all points.
-    """
-    pts = valid_points(spark, tables_dir).select("file_name", "pos", "vector")
-    ordered = pts.orderBy("file_name", "pos")
-    with_index = ordered.rdd.zipWithIndex().map(lambda t: (t[1], t[0]["vector"]))
-    return spark.createDataFrame(with_index, "id bigint, vector array<double>")
+    """Valid points numbered 0, 1, ... by file name then position."""
+    places = ranked(valid_points(spark, tables_dir).select("file_name", "pos", "vector"), F.asc("file_name"), F.asc("pos"))
+    return places.select(F.col("rank").alias("id"), "vector")
 
 
 def parse_vector_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
