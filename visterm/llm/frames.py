@@ -1,8 +1,8 @@
-"""Distributed building blocks the text operators share: saved results, global ranks, connected components."""
+"""Distributed building blocks the text operators share: saved results, connected components, small side tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visterm.session import checkpoint_root, scratch_path
@@ -25,29 +25,6 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def ranked(df: DataFrame, *order: Column) -> DataFrame:
-    """Add ``rank``, each row's 0-based position in the total order ``order``.
-
-    Rows are range-partitioned and sorted, then numbered within their
-    partition; only one count per partition is summed in one place.  The
-    order must be total for the ranks to be the same in every run.
-    """
-    row = F.monotonically_increasing_id()
-    placed = saved(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.shiftrightunsigned(row, 33))
-        .withColumn("_row", row.bitwiseAND((1 << 33) - 1))
-    )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    )
-    return placed.join(offsets, "_part").withColumn("rank", F.col("_offset") + F.col("_row")).drop("_part", "_row", "_offset")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node of its neighbourhood."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
