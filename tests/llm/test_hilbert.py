@@ -36,3 +36,14 @@ def test_empty_and_tiny_tables(spark):
     df = spark.createDataFrame([(1, "a", "en", "s")], "doc_id long, text string, lang string, source string")
     assert [tuple(r)[-2:] for r in hilbert_shards(df).collect()] == [(0, 0)]
     assert hilbert_shards(df.limit(0)).count() == 0
+
+
+def test_long_names_that_begin_alike_are_told_apart(spark):
+    """Made-up hosts that differ after their first nine letters."""
+    rows = [(i, "x" * (i * 7919 % 1000), "en", f"https://{chr(97 + i % 16)}.example") for i in range(4800)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    sources = {i: source for i, _, _, source in rows}
+    found = {}
+    for r in hilbert_shards(df, 24).collect():
+        found.setdefault(r["shard"], set()).add(sources[r["doc_id"]])
+    assert sum(map(len, found.values())) / 24 < 6

@@ -8,10 +8,10 @@ covers a small range of every column, so file statistics can prune on any.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visterm.llm.frames import saved
+from visterm.llm.frames import saved, with_small
 from visterm.operators.ranks import ranked
 
 #: Each dimension is cut into 2 ** LEVEL_BITS levels.
@@ -49,10 +49,10 @@ def curve_positions(dimensions: int, bits: int = LEVEL_BITS) -> list[int]:
     return places
 
 
-def text_order(column: str) -> Column:
-    """A number that orders strings by their first seven bytes."""
-    head = F.rpad(F.substring(F.hex(F.encode(F.col(column), "UTF-8")), 1, 14), 14, "0")
-    return F.conv(head, 16, 10).cast("long")
+def _with_place(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column of names by each name's place among all distinct ones, null first."""
+    names = ranked(rows.select(F.col(column).alias("name")).distinct(), F.asc_nulls_first("name")).withColumnRenamed("rank", "place")
+    return with_small(rows, names, F.col(column).eqNullSafe(F.col("name"))).withColumn(column, F.col("place")).drop("name", "place")
 
 
 def hilbert_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -70,10 +70,11 @@ def hilbert_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
             F.col("doc_id").cast("long").alias("doc_id"),
             (F.octet_length(text) + 8).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            *[F.coalesce(text_order(c), F.lit(-1)).alias(f"_{c}") for c in ("lang", "source")],
+            *[F.col(c).cast("string").alias(c) for c in ("lang", "source")],
         )
     )
-    dimensions, levels = ("_lang", "_source", "size"), 1 << LEVEL_BITS
+    rows = saved(_with_place(_with_place(rows, "lang"), "source"))
+    dimensions, levels = ("lang", "source", "size"), 1 << LEVEL_BITS
     total, *cuts = rows.agg(
         F.count(F.lit(1)), *[F.percentile_approx(c, [i / levels for i in range(1, levels)]) for c in dimensions]
     ).first()
