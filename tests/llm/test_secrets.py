@@ -7,6 +7,7 @@ import re
 import zlib
 from urllib.parse import quote
 
+from visterm.llm import secrets
 from visterm.llm.secrets import KINDS, find_secrets, hidden_matches
 
 PATTERNS = {
@@ -82,3 +83,19 @@ def test_wrapped_and_unusual_base64():
     for name, token in layers.items():
         token = token.decode().strip()
         assert (3, 7, 7 + len(token)) in hidden_matches(f"before {token}\nafter"), name
+
+
+def test_all_parts_of_compressed_data_are_searched(monkeypatch):
+    """Made-up secrets in a second gzip part, before a wrong checksum, before damage, and far into a large layer."""
+    first, second = b"password=hunter22 ", b" token=abcdef99"
+    damaged = bytearray(gzip.compress(first + second))
+    damaged[-6] ^= 255
+    rng = random.Random(4)
+    noise = bytes(rng.choice(b"ghijklmnop \n") for _ in range(300_000))
+    cut = gzip.compress(first + noise)[:50_000]
+    for data, n in ((gzip.compress(first) + gzip.compress(second), 2), (bytes(damaged), 2), (cut, 1), (zlib.compress(first + noise + second), 2)):
+        for window in (1 << 24, 1 << 17):
+            monkeypatch.setattr(secrets, "WINDOW_BYTES", window)
+            text = f"see {base64.b64encode(data).decode()} end"
+            assert {k for k, *_ in hidden_matches(text)} == {3}
+            assert len({m.group() for r in secrets._readings(data) for m in secrets._ASSIGN.finditer(r)}) == n

@@ -11,6 +11,7 @@ line and as a whole, so a secret within one line is reported at both places.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -36,8 +37,9 @@ _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
 #: The next line of wrapped base64.
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*+([A-Za-z0-9+/_-]++={0,2})(?!\S)")
-#: Decompression stops here, so that a small token cannot fill a worker's memory.
-LAYER_BYTES = 1 << 26
+#: Unpacked data is searched in windows of about this size, so that a small token cannot fill a worker's memory.
+WINDOW_BYTES = 1 << 24
+OVERLAP_BYTES = 1 << 16
 
 
 def exact_matches(text: str) -> Iterator[tuple[int, int, int]]:
@@ -55,19 +57,45 @@ def exact_matches(text: str) -> Iterator[tuple[int, int, int]]:
         yield 2, m.start(), m.end()
 
 
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What compressed data holds, piece by piece: all its parts, and a damaged one up to the damage."""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        stream = zlib.decompressobj(wbits=47)
+        for at in range(0, len(data), 4096):
+            part, before = data[at : at + 4096], stream.copy()
+            try:
+                yield stream.decompress(part)
+            except zlib.error:
+                try:
+                    for i in range(len(part)):
+                        yield before.decompress(part[i : i + 1])
+                except zlib.error:
+                    return
+            if stream.eof:
+                break
+        data = stream.unused_data + data[at + 4096 :]
+
+
+def _layers(data: bytes) -> Iterator[bytes]:
+    """The data, unpacked if it is compressed, in windows that overlap."""
+    held, empty = b"", True
+    for piece in _unpacked(data):
+        held, empty = held + piece, empty and not piece
+        if len(held) >= WINDOW_BYTES:
+            yield held
+            held = held[-OVERLAP_BYTES:]
+    yield data if empty else held
+
+
 def _readings(data: bytes) -> Iterator[str]:
     """Data as text in every encoding it may have; compressed data is unpacked first."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            data = zlib.decompressobj(wbits=47).decompress(data, LAYER_BYTES)
-        except zlib.error:
-            pass
-    # Bytes that are no text stay out of every match, and don't keep the rest from being searched.
-    yield data.decode(errors="replace")
-    # Secrets are ASCII, which UTF-16 fills up with zero bytes.
-    if b"\0" in data:
-        yield data.decode("utf-16-le", errors="replace")
-        yield data.decode("utf-16-be", errors="replace")
+    for layer in _layers(data):
+        # Bytes that are no text stay out of every match, and don't keep the rest from being searched.
+        yield layer.decode(errors="replace")
+        # Secrets are ASCII, which UTF-16 fills up with zero bytes.
+        if b"\0" in layer:
+            yield layer.decode("utf-16-le", errors="replace")
+            yield layer.decode("utf-16-be", errors="replace")
 
 
 def _base64_tokens(text: str) -> Iterator[tuple[int, int, str]]:
@@ -140,8 +168,11 @@ def decoded_tokens(text: str) -> Iterator[tuple[str, Source]]:
 def hidden_matches(text: str) -> set[tuple[int, int, int]]:
     """Kind of every secret in any layer, and start and end of what it was decoded from."""
     found, seen = set(), set()
-    # Each layer with the chain of sources that leads back to the text.
-    waiting = [(layer, (source, None)) for layer, source in decoded_tokens(text)]
+
+    def inside(layer: str, chain) -> Iterator[tuple]:
+        """Each layer directly below one, with the chain of sources that leads back to the text."""
+        for inner, source in decoded_tokens(layer):
+            yield inner, (source, chain)
 
     def place(start: int, end: int, chain) -> tuple[int, int]:
         while chain:
@@ -149,14 +180,20 @@ def hidden_matches(text: str) -> set[tuple[int, int, int]]:
             start, end = source(start, end)
         return start, end
 
+    waiting = [inside(text, None)]
+    # Layers are unpacked one at a time, when their turn comes, and only their digests are remembered.
     while waiting:
-        layer, chain = waiting.pop()
-        key = (place(0, len(layer), chain), layer)
+        unpacked = next(waiting[-1], None)
+        if unpacked is None:
+            waiting.pop()
+            continue
+        layer, chain = unpacked
+        key = (place(0, len(layer), chain), hashlib.blake2b(layer.encode(errors="surrogatepass"), digest_size=16).digest())
         if key in seen:
             continue
         seen.add(key)
         found |= {(kind + 3, *place(start, end, chain)) for kind, start, end in exact_matches(layer)}
-        waiting += [(inner, (source, chain)) for inner, source in decoded_tokens(layer)]
+        waiting.append(inside(layer, chain))
     return found
 
 
