@@ -3,6 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches_sql, duck_rows
+from visterm.operators.ann import GroupedCodebook, nearest_grouped
+from visterm.operators.assign import Codebook, nearest
 from visterm.plans import words
 from visterm.plans.common import VALID_POINTS_SQL
 
@@ -42,16 +44,23 @@ def test_approx_document_frequency_within_bounds(spark, tables_dir):
         assert abs(est - exact[c]) <= 0.05 * exact[c]
 
 
-def test_approx_nearest_word_quality(spark, tables_dir):
-    exact = {(r[0], r[1]): (r[2], r[3]) for r in words.assign_nearest_word(spark, tables_dir).collect()}
-    approx = words.approx_nearest_word(spark, tables_dir).collect()
-    assert len(approx) == len(exact)
-    hits = 0
-    for r in approx:
-        cid, d = exact[(r["file_name"], r["pos"])]
-        hits += r["dist2"] == d
-        assert r["dist2"] <= 1.2 * d + 1e-9
-    assert hits >= 0.99 * len(approx)
+def test_grouped_words_give_the_exact_nearest(spark, tables_dir, odd_dir):
+    for tables in (tables_dir, odd_dir):
+        assert_matches_sql(words.approx_nearest_word(spark, tables), tables, words.ASSIGN_NEAREST_WORD_SQL)
+    assert words.approx_nearest_word(spark, tables_dir, "no such codebook").count() == 0
+
+
+def test_large_codebooks_are_mostly_skipped(tables_dir):
+    """4,000 words made from descriptors, some of them twice: less than a quarter of the comparisons, and the same words."""
+    x, rng = _pts(tables_dir), np.random.default_rng(5)
+    centroids = x[rng.integers(0, len(x), 4000)] + rng.normal(0, 4, (4000, x.shape[1]))
+    centroids[2000:2100] = centroids[:100]
+    book = Codebook(np.arange(4000) * 3, centroids)
+    points = np.concatenate([x, centroids[1900:2200]])
+    at, dist2 = nearest(points, book)
+    ids, found, compared = nearest_grouped(points, GroupedCodebook(book))
+    assert (ids == book.ids[at]).all() and (found == dist2).all()
+    assert compared < len(points) * book.k / 4
 
 
 def _pts(tables_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from visterm.functions.vectors import file_basename
 from visterm.operators import kmeans as K
 from visterm.operators import pca as P
-from visterm.operators.ann import assign_approximate
+from visterm.operators.ann import assign_grouped
 from visterm.operators.assign import assign_points, collect_codebooks
 from visterm.operators.descriptors import explode_descriptors, named_descriptor_sets
 from visterm.operators.history import image_label_occurrences
@@ -165,13 +165,11 @@ def project_centroids_pca(
     )
 
 
-def approx_nearest_word(
-    spark: SparkSession, tables_dir: str, codebook: str = "vw-k100", dims: int = 32, candidates: int = 8
-) -> DataFrame:
-    """Nearest visual word per point by lower-bound pruning, with the exact distance."""
-    books = collect_codebooks(spark, codebook_words(spark, tables_dir, codebook))
-    a = assign_approximate(spark, valid_points(spark, tables_dir), books, dims=dims, candidates=candidates)
-    return a.select("file_name", "pos", "cluster_id", "dist2")
+def approx_nearest_word(spark: SparkSession, tables_dir: str, codebook: str = "vw-k100", groups: int | None = None) -> DataFrame:
+    """Nearest visual word per point through an index of word groups, for codebooks too large to compare with every word."""
+    book = collect_codebooks(spark, codebook_words(spark, tables_dir, codebook)).get(None)
+    found = assign_grouped(spark, valid_points(spark, tables_dir), book, groups)
+    return found.select("file_name", "pos", "cluster_id", "dist2")
 
 
 def _nearest_sql(codebook: str) -> str:
