@@ -33,6 +33,8 @@ def test_common_words_are_split_and_most_pairs_never_met(spark, monkeypatch):
         vectors.setdefault(name, {})[word] = weight
     queries = sorted(vectors)[::20]
     got = S.most_similar(weights, spark.createDataFrame([(q,) for q in [*queries, "nowhere"]], "file_name string"), k=4).collect()
+    plan = S.most_similar(weights, weights.select("file_name"))._jdf.queryExecution().toString()
+    assert "Join" not in plan  # pairs are compared in blocks and never become rows
     want = []
     for q in queries:
         scores = [(-round(sum(w * vectors[o].get(i, 0) for i, w in vectors[q].items()), 6), o) for o in vectors if o != q]

@@ -1,22 +1,30 @@
-"""The most similar images by the cosine of their weighted visual words, found through an inverted index.
+"""The most similar images by the cosine of their weighted visual words, found without storing pairs.
 
-Comparing all pairs isn't needed.  Each word tells how much it can add to a
-query at most.  The images where one of the query's words weighs most show
-which similarity the k best reach at least.  Images that only share words
-which together add less than that are never looked at, and an image met
-through another word is dropped if it can't reach that similarity either.
+Searched images and candidates are dealt into parts, and every two parts meet in
+one task.  It multiplies blocks of vectors and keeps only the k best of each
+searched image, so neither memory nor shuffles grow with the number of pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visterm.session import scratch_path
 
-#: Images of one word that a task joins with the queries that have it; a common word is split over tasks.
-PART_IMAGES = 20_000
-#: Similarities are rounded to this many digits, so bounds leave room for half a unit of the last.
+#: Searched images and candidates that one task compares, at most about.
+PART_QUERIES = 32_768
+PART_IMAGES = 65_536
+#: Searched images and candidates of one matrix product, and elements of one dense block of vectors.
+BLOCK_QUERIES = 1_024
+BLOCK_IMAGES = 8_192
+_BLOCK_ELEMENTS = 1 << 22
+#: Similarities are rounded to this many digits.
 DIGITS = 6
 
 
@@ -41,6 +49,86 @@ def word_weights(counts: DataFrame) -> DataFrame:
     return raw.join(norms, "file_name").select("file_name", "cluster_id", (F.col("raw") / F.col("norm")).alias("weight"))
 
 
+def grid_parts(spark: SparkSession, queries: float, images: float) -> tuple[int, int]:
+    """Parts of searched images and of candidates, from how many of each a task could hold; at least as many tasks as cores."""
+    image_parts = max(1, ceil(images))
+    return max(1, ceil(queries), ceil(2 * spark.sparkContext.defaultParallelism / image_parts)), image_parts
+
+
+def in_grid(df: DataFrame, name: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+    """Deal rows to ``parts`` by a hash of ``name`` (column ``own``), once for each of the ``others`` parts that they meet."""
+    part = F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
+    return df.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+
+class _Vectors:
+    """Sparse vectors of a table of images: word and weight of every entry, image by image."""
+
+    def __init__(self, table: pa.Table):
+        lists = [table.column(c).combine_chunks() for c in ("words", "weights")]
+        self.first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists[0]).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        self.words, self.weights = (x.flatten().to_numpy(zero_copy_only=False) for x in lists)
+
+    def dense(self, lo: int, hi: int, words: np.ndarray) -> np.ndarray:
+        """Images ``lo`` to ``hi`` as rows of a matrix with one column for each of ``words``, which are sorted."""
+        own = slice(self.first[lo], self.first[hi])
+        row = np.repeat(np.arange(hi - lo), np.diff(self.first[lo : hi + 1]))
+        column = np.minimum(np.searchsorted(words, self.words[own]), len(words) - 1)
+        known = words[column] == self.words[own]
+        out = np.zeros((hi - lo, len(words)))
+        out[row[known], column[known]] = self.weights[own][known]
+        return out
+
+
+def _first_of_rows(row: np.ndarray, score: np.ndarray, image: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` entries of each row with the highest scores, equal ones by image."""
+    order = np.lexsort((image, -score, row))
+    row, score, image = row[order], score[order], image[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], score[kept], image[kept]
+
+
+def _best_of_part(k: int):
+    unit = 10**DIGITS
+
+    def best(queries: pa.Table, images: pa.Table) -> pa.Table:
+        # In the order of names, an image met later only counts if it is more similar than the k-th so far.
+        images = images.sort_by("file_name")
+        asked, stored = _Vectors(queries), _Vectors(images)
+        itself = pc.fill_null(pc.index_in(queries.column("image_path"), images.column("file_name")), -1).to_numpy()
+        rows = min(BLOCK_QUERIES, max(1, _BLOCK_ELEMENTS // max(1, len(np.unique(asked.words)))))
+        found = []
+        for lo in range(0, queries.num_rows, rows):
+            hi = min(lo + rows, queries.num_rows)
+            words = np.unique(asked.words[asked.first[lo] : asked.first[hi]])
+            own = asked.dense(lo, hi, words)
+            held = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+            least = np.full(hi - lo, -1.0)
+            step = min(BLOCK_IMAGES, max(1, _BLOCK_ELEMENTS // len(words)))
+            for start in range(0, images.num_rows, step):
+                end = min(start + step, images.num_rows)
+                cosine = own @ stored.dense(start, end, words).T
+                met = np.flatnonzero((itself[lo:hi] >= start) & (itself[lo:hi] < end))
+                cosine[met, itself[lo:hi][met] - start] = 0
+                floor = np.maximum((least + 0.49) / unit, 0)
+                if start == 0 and end > k:
+                    floor = np.maximum(np.partition(cosine, end - k, axis=1)[:, end - k] - 1 / unit, 0)
+                row, column = np.nonzero(cosine > floor[:, None])
+                if len(row) == 0:
+                    continue
+                new = row, np.rint(cosine[row, column] * unit), column + start
+                held = _first_of_rows(*(np.concatenate(x) for x in zip(held, new)), k)
+                full = np.flatnonzero(np.bincount(held[0], minlength=hi - lo) == k)
+                least[full] = held[1][np.searchsorted(held[0], full, side="right") - 1]
+            found.append((held[0] + lo, held[1], held[2]))
+        row, score, image = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        return pa.table(
+            {"image_path": queries.column("image_path").take(pa.array(row)), "file_name": images.column("file_name").take(pa.array(image)), "similarity": score / unit}
+        )
+
+    return best
+
+
 def most_similar(weights: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` images most similar to each of ``queries`` (``file_name``): ``image_path, file_name, similarity, rank``.
 
@@ -48,44 +136,20 @@ def most_similar(weights: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     similarities, rounded to six digits, are ranked by file name; images of
     similarity 0 are no candidates.  A query without weights has no result.
     """
-    index = _stored(weights, "word-weights")
-
-    # The k + 1 highest weights of a word: k of them belong to images other than the query.
-    by_weight = Window.partitionBy("cluster_id").orderBy(F.desc("weight"))
-    top = index.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= k + 1)
-    words = top.groupBy("cluster_id").agg(
-        F.max("weight").alias("highest"), F.coalesce(F.max(F.when(F.col("place") == k + 1, F.col("weight"))), F.lit(0.0)).alias("reached")
+    entries = F.collect_list(F.struct("cluster_id", "weight"))
+    vectors = _stored(
+        weights.groupBy("file_name").agg(entries.alias("e")).select("file_name", F.col("e.cluster_id").alias("words"), F.col("e.weight").alias("weights")),
+        "word-vectors",
     )
-    parts = index.groupBy("cluster_id").agg(F.ceil(F.count(F.lit(1)) / PART_IMAGES).cast("int").alias("parts"))
-    words = words.join(parts, "cluster_id")
-
-    asked = index.join(queries.select("file_name").distinct(), "file_name").withColumnRenamed("file_name", "image_path")
-    whole = Window.partitionBy("image_path")
-    rising = whole.orderBy("most", "cluster_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounded = asked.join(words, "cluster_id").withColumn("most", F.col("weight") * F.col("highest"))
-    needed = F.max(F.col("weight") * F.col("reached")).over(whole) - 10.0**-DIGITS
-    leading = (
-        bounded.select("*", needed.alias("needed"), F.sum("most").over(rising).alias("upto"), F.sum("most").over(whole).alias("total"))
-        .where("upto >= needed")
-        .select("cluster_id", "parts", "image_path", F.col("weight").alias("own"), (F.col("needed") - F.col("total") + F.col("most")).alias("least"))
+    asked = _stored(
+        vectors.join(queries.select("file_name").distinct(), "file_name", "left_semi").withColumnRenamed("file_name", "image_path"), "searched-vectors"
     )
-    dealt = leading.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    postings = index.join(parts, "cluster_id").withColumn("part", F.pmod(F.xxhash64("file_name"), F.col("parts")).cast("int")).drop("parts")
-    pairs = (
-        dealt.join(postings, ["cluster_id", "part"])
-        .where((F.col("own") * F.col("weight") >= F.col("least")) & (F.col("image_path") != F.col("file_name")))
-        .select("image_path", "file_name").distinct()
+    rows, columns = grid_parts(weights.sparkSession, asked.count() / PART_QUERIES, vectors.count() / PART_IMAGES)
+    cell = ["query_part", "image_part"]
+    searched = in_grid(asked, "image_path", "query_part", rows, "image_part", columns).repartition(4 * rows * columns, *cell)
+    dealt = in_grid(vectors, "file_name", "image_part", columns, "query_part", rows).repartition(4 * rows * columns, *cell)
+    found = searched.groupBy(*cell).cogroup(dealt.groupBy(*cell)).applyInArrow(
+        _best_of_part(k), "image_path string, file_name string, similarity double"
     )
-
-    vectors = index.groupBy("file_name").agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", "weight"))).alias("vector"))
-    own = vectors.join(queries.select("file_name").distinct(), "file_name").toDF("image_path", "own")
-    cosine = F.aggregate(
-        F.map_entries("own"), F.lit(0.0),
-        lambda total, w: total + w["value"] * F.coalesce(F.try_element_at("vector", w["key"]), F.lit(0.0)),
-    )
-    scored = pairs.join(own, "image_path").join(vectors, "file_name").select("image_path", "file_name", cosine.alias("cosine"))
     best = Window.partitionBy("image_path").orderBy(F.desc("similarity"), "file_name")
-    return (
-        scored.where("cosine > 0").select("image_path", "file_name", F.round("cosine", DIGITS).alias("similarity"))
-        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    )
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
