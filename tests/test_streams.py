@@ -59,10 +59,19 @@ def test_label_lists_across_batches_and_restarts(spark, odd_dir, out_dir):
 def test_request_stream_across_batches_answers_once(spark, odd_dir, out_dir):
     tables = f"{out_dir}/tables"
     _split_tables(spark, odd_dir, tables, "search_requests")
-    df = streams.search_request_stream(spark, tables, out_dir=f"{out_dir}/s")
+    df = streams.search_request_stream(spark, tables, out_dir=f"{out_dir}/s", files_per_trigger=1)
     assert_matches_sql(df, odd_dir, search.SEARCH_REQUEST_BATCH_SQL)
 
 
+def test_files_that_wait_together_take_one_batch(spark, odd_dir, out_dir):
+    import glob
+
+    for name, job in (("search_requests", streams.search_request_stream),):
+        _split_tables(spark, odd_dir, f"{out_dir}/{name}/tables", name)
+        job(spark, f"{out_dir}/{name}/tables", out_dir=f"{out_dir}/{name}/s")
+        assert len(glob.glob(f"{out_dir}/{name}/s/_checkpoint/commits/[0-9]*")) == 1
+
+
 def test_tables_of_one_row_per_key_across_batches(spark, odd_dir, out_dir):
     for name, job, key, sql in (
         ("image_files", streams.stream_image_ingest, "path", streams.STREAM_IMAGE_INGEST_SQL),

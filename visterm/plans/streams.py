@@ -18,10 +18,10 @@ def _dirs(spark: SparkSession, out_dir: str | None, checkpoint: str | None, name
 
 
 def search_request_stream(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None, files_per_trigger: int = 1000
 ) -> DataFrame:
     out, ckpt = _dirs(spark, out_dir, checkpoint, "request-stream")
-    return jobs.search_request_stream(spark, tables_dir, out, ckpt)
+    return jobs.search_request_stream(spark, tables_dir, out, ckpt, files_per_trigger=files_per_trigger)
 
 
 def stream_image_ingest(

@@ -31,7 +31,7 @@ from visterm.sources.tables import read_table, table_path
 BATCH_COL = "batch_id"
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int) -> DataFrame:
     """Stream a table in file order.  A table stored as one file is streamed from its folder,
     filtered to that file name, since the file source watches folders."""
     path = table_path(tables_dir, name)
@@ -102,7 +102,9 @@ def points_for_files(spark: SparkSession, path: str, files: DataFrame, buckets:
     return stored.join(files.distinct(), "file_name", "left_semi").select("file_name", "pos", "vector")
 
 
-def search_request_stream(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def search_request_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1000
+) -> DataFrame:
     """Answer requests as they arrive; a request id is answered once across restarts.
 
     Re-deliveries are dropped by streaming de-duplication on ``request_id``,
@@ -116,7 +118,7 @@ def search_request_stream(spark: SparkSession, tables_dir: str, out_dir: str, ch
     sets = distinct_descriptor_sets(read_table(spark, tables_dir, "descriptors"))
     write_bucketed_points(explode_descriptors(sets), points_path)
     words = read_table(spark, tables_dir, "visual_words").select("codebook", "cluster_id", "centroid")
-    stream = _stream(spark, tables_dir, "search_requests").dropDuplicates(["request_id"])
+    stream = _stream(spark, tables_dir, "search_requests", files_per_trigger).dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, epoch: int) -> None:
         files = batch.select(F.col("image_path").alias("file_name"))
@@ -213,7 +215,7 @@ def stream_label_lists(spark: SparkSession, tables_dir: str, out_dir: str, check
         "file_name", "image_path"
     )
     facts = (
-        _stream(spark, tables_dir, "annotations")
+        _stream(spark, tables_dir, "annotations", 1)
         .where(F.col("category_id").isNotNull())
         .select("image_id", "category_id")
         .join(categories, "category_id")
