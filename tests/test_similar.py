@@ -45,15 +45,17 @@ def test_common_words_are_split_and_most_pairs_never_met(spark, monkeypatch):
 
 def test_images_found_by_many_searches_are_dealt_out(spark, monkeypatch):
     """Made-up points: 40 searches that all find the same image, one of a single point and one without clear matches."""
-    monkeypatch.setattr(matching, "PART_IMAGES", 3)
+    monkeypatch.setattr(matching, "PART_POINTS", 40)
     rng = np.random.default_rng(3)
     points = {f"q{i}": rng.integers(0, 9, (5, 4)).astype(float) for i in range(40)}
     points |= {"popular": rng.integers(0, 9, (30, 4)).astype(float), "single": np.zeros((1, 4)), "twins": np.ones((2, 4))}
     rows = [(name, v.tolist()) for name, vs in points.items() for v in vs]
     pairs = [(f"q{i}", other, place) for i in range(40) for place, other in enumerate(("single", "twins", "popular"), 1)]
-    got = matching.rank_by_matches(
+    ranked = matching.rank_by_matches(
         spark.createDataFrame(pairs, "image_path string, file_name string, place int"), spark.createDataFrame(rows, "file_name string, vector array<double>")
-    ).collect()
+    )
+    assert "collect_list(struct(file_name" in ranked._jdf.queryExecution().toString()  # points are sent once for several pairs
+    got = ranked.collect()
     want = []
     for i in range(40):
         counts = []

@@ -6,15 +6,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from visterm.operators.similar import grid_parts, in_grid
 from visterm.session import scratch_path
 
-#: Searched images that one task compares with an image at a time; an image that many searches find is dealt to several.
-PART_IMAGES = 64
+#: Descriptors of searched images, and of images found, that one task compares, at most about.
+PART_POINTS = 500_000
 
 
-def _vectors(sets: pa.ListScalar) -> np.ndarray:
-    return np.array(sets.values.flatten()).reshape(len(sets), -1)
+@F.arrow_udf(BinaryType())
+def _packed(points: pa.Array) -> pa.Array:
+    """The values of each list of vectors in a row: one byte each where all are whole numbers up to 255, else doubles."""
+    rows = []
+    for sets in points:
+        values = sets.values.flatten().to_numpy(zero_copy_only=False)
+        whole = np.clip(values, 0, 255).astype(np.uint8)
+        rows.append((whole if (whole == values).all() else values).tobytes())
+    return pa.array(rows, pa.binary())
+
+
+def _vectors(packed: bytes, n: int, width: int) -> np.ndarray:
+    """The ``n`` vectors of one image."""
+    return np.frombuffer(packed, np.uint8 if len(packed) == n * width else np.float64).reshape(n, width).astype(np.float64)
 
 
 def _nearest_two(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -25,16 +39,20 @@ def _nearest_two(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _count_matches(percent: int):
-    def count(pairs: pa.Table, images: pa.Table) -> pa.Table:
-        matches = []
-        other = _vectors(images.column("points")[0]) if pairs.num_rows else None
-        for own in pairs.column("points"):
-            if len(other) < 2:
-                matches.append(0)
-                continue
-            d = _nearest_two(_vectors(own), other)
-            matches.append(int((10_000 * d[:, 0] < percent**2 * d[:, 1]).sum()))
-        return pairs.select(["image_path", "file_name", "place"]).append_column("matches", pa.array(matches, pa.int64()))
+    def count(searched: pa.Table, images: pa.Table) -> pa.Table:
+        sets = dict(zip(images.column("file_name").to_pylist(), images.select(["packed", "n", "width"]).to_pylist())) if searched.num_rows else {}
+        rows = []
+        for query in searched.to_pylist():
+            own = _vectors(query["packed"], query["n"], query["width"])
+            for pair in query["pairs"]:
+                matches = 0
+                if sets[pair["file_name"]]["n"] > 1:
+                    d = _nearest_two(own, _vectors(**sets[pair["file_name"]]))
+                    matches = int((10_000 * d[:, 0] < percent**2 * d[:, 1]).sum())
+                rows.append((query["image_path"], pair["file_name"], pair["place"], matches))
+        columns = zip(*rows) if rows else [[]] * 4
+        types = {"image_path": pa.string(), "file_name": pa.string(), "place": pa.int32(), "matches": pa.int64()}
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
 
     return count
 
@@ -48,20 +66,32 @@ def rank_by_matches(pairs: DataFrame, points: DataFrame, percent: int = 80) -> D
     is nearer than ``percent`` of the distance to the second nearest.  An image
     with a single descriptor has no second, so nothing matches it.  Returns
     ``image_path, file_name, matches, rank``, one row per pair.
+
+    Descriptors are sent once for each part of images that theirs meets, not
+    once per pair.
     """
-    found = pairs.groupBy("file_name").agg(F.ceil(F.count(F.lit(1)) / PART_IMAGES).cast("int").alias("parts"))
-    spark, path = points.sparkSession, scratch_path(points.sparkSession, "image-points")
-    points.groupBy("file_name").agg(F.collect_list("vector").alias("points")).write.parquet(path)
-    part = F.pmod(F.xxhash64("image_path"), F.col("parts")).cast("int").alias("part")
-    searched = (
-        pairs.join(found, "file_name").select("image_path", "file_name", "place", part)
-        .join(spark.read.parquet(path).withColumnRenamed("file_name", "image_path"), "image_path")
-    )
-    dealt = spark.read.parquet(path).join(found, "file_name").select(
-        "file_name", "points", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    spark = points.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    lists = points.groupBy("file_name").agg(F.collect_list("vector").alias("points"))
+    images = stored(lists.select("file_name", _packed("points").alias("packed"), F.size("points").alias("n"), F.size(F.col("points")[0]).alias("width")), "image-points")
+    searched = stored(images.join(pairs.select(F.col("image_path").alias("file_name")).distinct(), "file_name", "left_semi"), "searched-points")
+    size = [(df.agg(F.sum("n")).first()[0] or 0) / PART_POINTS for df in (searched, images)]
+    rows, columns = grid_parts(spark, *size)
+    cell = ["query_part", "image_part"]
+
+    image_part = F.pmod(F.xxhash64("file_name"), F.lit(columns)).cast("int").alias("image_part")
+    found = pairs.groupBy("image_path", image_part).agg(F.collect_list(F.struct("file_name", "place")).alias("pairs"))
+    asked = found.join(searched.withColumnRenamed("file_name", "image_path"), "image_path").withColumn(
+        "query_part", F.pmod(F.xxhash64("image_path"), F.lit(rows)).cast("int")
     )
+    dealt = in_grid(images, "file_name", "image_part", columns, "query_part", rows)
     counted = (
-        searched.groupBy("file_name", "part").cogroup(dealt.groupBy("file_name", "part"))
+        asked.repartition(4 * rows * columns, *cell).groupBy(*cell).cogroup(dealt.repartition(4 * rows * columns, *cell).groupBy(*cell))
         .applyInArrow(_count_matches(percent), "image_path string, file_name string, place int, matches long")
     )
     order = Window.partitionBy("image_path").orderBy(F.desc("matches"), "place")
