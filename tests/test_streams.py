@@ -50,9 +50,9 @@ def test_label_lists_across_batches_and_restarts(spark, odd_dir, out_dir):
     tables = f"{out_dir}/tables"
     _split_tables(spark, odd_dir, tables, "annotations")
     assert len(glob.glob(f"{tables}/annotations.parquet/part-*")) == 3
-    first = streams.stream_label_lists(spark, tables, out_dir=f"{out_dir}/s")
+    first = streams.stream_label_lists(spark, tables, out_dir=f"{out_dir}/s", files_per_trigger=1)
     assert_matches_sql(first, odd_dir, labels.IMAGE_SUPER_CATEGORY_LISTS_SQL)
-    again = streams.stream_label_lists(spark, tables, out_dir=f"{out_dir}/s")
+    again = streams.stream_label_lists(spark, tables, out_dir=f"{out_dir}/s", files_per_trigger=1)
     assert_matches_sql(again, odd_dir, labels.IMAGE_SUPER_CATEGORY_LISTS_SQL)
 
 
@@ -66,7 +66,7 @@ def test_request_stream_across_batches_answers_once(spark, odd_dir, out_dir):
 def test_files_that_wait_together_take_one_batch(spark, odd_dir, out_dir):
     import glob
 
-    for name, job in (("search_requests", streams.search_request_stream),):
+    for name, job in (("search_requests", streams.search_request_stream), ("annotations", streams.stream_label_lists)):
         _split_tables(spark, odd_dir, f"{out_dir}/{name}/tables", name)
         job(spark, f"{out_dir}/{name}/tables", out_dir=f"{out_dir}/{name}/s")
         assert len(glob.glob(f"{out_dir}/{name}/s/_checkpoint/commits/[0-9]*")) == 1

@@ -39,10 +39,10 @@ def stream_word_histograms(
 
 
 def stream_label_lists(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None, files_per_trigger: int = 1000
 ) -> DataFrame:
     out, ckpt = _dirs(spark, out_dir, checkpoint, "label-stream")
-    return jobs.stream_label_lists(spark, tables_dir, out, ckpt)
+    return jobs.stream_label_lists(spark, tables_dir, out, ckpt, files_per_trigger=files_per_trigger)
 
 
 # Latest version of each path over the whole stream.

@@ -1,14 +1,14 @@
 """Continuous versions of ingest, search and labelling.
 
 Each job reads a table folder as a file stream and processes micro-batches
-with ``foreachBatch``.  Images and histograms are merged into tables of one
-row per key, which skip an epoch they hold already.  Answers and label lists
-are written as one partition per batch (``batch_id=<epoch>``) with dynamic
+with ``foreachBatch``.  Images, histograms and label lists are merged into
+tables of one row per key, which skip an epoch they hold already.  Answers are
+written as one partition per batch (``batch_id=<epoch>``) with dynamic
 partition overwrite, so when Spark replays an epoch after a failure the replay
 replaces exactly what the first attempt wrote: no answer is lost or repeated.  Offsets (and, where a job keeps one,
 the de-duplication state) live in the checkpoint folder, so a restart resumes
-where the last committed epoch ended.  Label lists keep keyed streaming state
-(``applyInPandasWithState``).
+where the last committed epoch ended.  A batch takes all files that have
+arrived, up to a bound, so catching up doesn't take one batch per file.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from visterm.operators.assign import assign_points, collect_codebooks
 from visterm.operators.descriptors import distinct_descriptor_sets, explode_descriptors
-from visterm.operators.labels import distinct_images
+from visterm.operators.labels import distinct_image_categories, distinct_images
 from visterm.plans.search import answer_requests_from_points
 from visterm.plans.words import histograms
 from visterm.sources.fs import exists, hadoop_path, is_dir
@@ -178,59 +178,32 @@ def stream_word_histograms(
 # -- label lists -------------------------------------------------------------
 
 
-LABEL_STATE_SCHEMA = "category_ids array<bigint>, image_ids array<bigint>, labels array<string>"
-LABEL_OUT_SCHEMA = "image_path string, super_category string"
-
-
-def _update_label_list(key, frames, state):
-    """Fold new facts of one image file into its state and emit the file's current list."""
-    import pandas as pd
-
-    facts = {}
-    if state.exists:
-        cats, imgs, labels = state.get
-        facts = {(int(c), int(i)): lab for c, i, lab in zip(cats, imgs, labels)}
-    for pdf in frames:
-        for c, i, lab in zip(pdf["category_id"], pdf["image_id"], pdf["super_category"]):
-            facts[(int(c), int(i))] = lab
-    ordered = sorted(facts)
-    state.update(([c for c, _ in ordered], [i for _, i in ordered], [facts[k] for k in ordered]))
-    yield pd.DataFrame({"image_path": [key[0]], "super_category": [",".join(facts[k] for k in ordered)]})
-
-
-def stream_label_lists(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def stream_label_lists(
+    spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1000
+) -> DataFrame:
     """Keep per-image super-category lists current as annotations arrive.
 
     Annotations are joined to the static category and image tables as they
-    stream in, grouped by image file, and folded into keyed streaming state:
-    each file keeps its distinct (category, image) facts, at most one per
-    category and image record, so a repeated annotation, whenever it arrives,
-    changes nothing.  Each micro-batch emits the updated lists of the files it
-    touched; the state lives in the checkpoint and survives restarts.
+    stream in, and merged into a table of one row per image file.  A row holds
+    the file's distinct (category, image) facts, at most one per category and
+    image record, so a repeated annotation, whenever it arrives, changes
+    nothing.  The lists are read from these facts.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     categories = read_table(spark, tables_dir, "categories").select("category_id", "super_category")
     images = distinct_images(read_table(spark, tables_dir, "images"), ("image_id", "file_name")).withColumnRenamed(
         "file_name", "image_path"
     )
-    facts = (
-        _stream(spark, tables_dir, "annotations", 1)
-        .where(F.col("category_id").isNotNull())
-        .select("image_id", "category_id")
-        .join(categories, "category_id")
-        .join(images, "image_id")
-    )
-    lists = facts.groupBy("image_path").applyInPandasWithState(
-        _update_label_list, LABEL_OUT_SCHEMA, LABEL_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    stream = _stream(spark, tables_dir, "annotations", files_per_trigger).select("image_id", "category_id")
+    merged = {"facts": F.sort_array(F.array_distinct(F.flatten(F.collect_list("facts"))))}
 
     def process(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch, out_dir, epoch)
+        pairs = distinct_image_categories(batch).join(categories, "category_id").join(images, "image_id")
+        found = pairs.select("image_path", F.array(F.struct("category_id", "image_id", "super_category")).alias("facts")).persist()
+        merge_keyed(found, out_dir, "image_path", merged, int(epoch))
+        found.unpersist()
 
-    run_until_caught_up(lists, process, checkpoint, output_mode="update")
-    log = _log(spark, out_dir)
-    if log is None:
-        return spark.createDataFrame([], LABEL_OUT_SCHEMA)
-    latest = F.max_by(F.col("super_category"), F.col(BATCH_COL))
-    return log.groupBy("image_path").agg(latest.alias("super_category"))
+    run_until_caught_up(stream, process, checkpoint)
+    table = read_keyed(spark, out_dir)
+    if table is None:
+        return spark.createDataFrame([], "image_path string, super_category string")
+    return table.select("image_path", F.array_join("facts.super_category", ",").alias("super_category"))
