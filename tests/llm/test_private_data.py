@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from visterm.llm.private_data import KINDS, find_private_data
+from visterm.llm.private_data import FEATURES, KINDS, find_private_data, fit_choice
 
 
 def luhn(digits):
@@ -87,3 +87,13 @@ def test_clean_texts_gain_nothing_and_empty_table(spark):
     df = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("plain words only").alias("text"))
     assert all(not r["base"] and not r["added"] for r in find_private_data(df).collect())
     assert find_private_data(df.limit(0)).count() == 0
+
+
+def test_every_example_counts(spark):
+    """Made-up examples: personal ones, longer than the others, are those whose hashes come last."""
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("start"))
+    last = (F.xxhash64("doc_id", "start") > int(0.8 * 2**63)).cast("int")
+    examples = rows.select("*", last.alias("label"), *[(last * 5 + i).cast("double").alias(f) for i, f in enumerate(FEATURES)])
+    chosen = fit_choice(examples)
+    assert chosen is not None
+    assert examples.where(chosen(F.struct(*FEATURES)) != (F.col("label") == 1)).count() == 0

@@ -51,8 +51,7 @@ _HOST = r"(?:@|(?i:[(\[]at[)\]])) ?[^\s@]*[^\s@.](?:\.| ?(?i:[(\[]dot[)\]]) ?)[A
 #: Longer numbers are no phone numbers.
 _PHONE_DIGITS = 15
 
-#: Examples that the trees learn from, and the precision that the threshold must reach on a quarter of them.
-SAMPLE_ROWS = 20_000
+#: The precision that the threshold must reach on the quarter of the examples that is held out.
 PRECISION = 0.98
 
 
@@ -137,17 +136,19 @@ def _tree(node, row: Column) -> Column:
 
 
 def fit_choice(examples: DataFrame):
-    """Learn from examples (``label`` and the features) what to report; returns a condition on a struct of features, or None.
+    """Learn from all examples (``label`` and the features) what to report; returns a condition on a struct of features, or None.
 
     Without both personal and impersonal examples, or if no threshold is
     precise enough, nothing is added to the exact formats.
     """
-    sample = saved(examples.orderBy(F.xxhash64("doc_id", "start")).limit(SAMPLE_ROWS))
+    # Examples with equal features count as one row with their number as its weight, so all of them make a small table.
     held_out = F.pmod(F.xxhash64("start", "doc_id", F.lit(1)), F.lit(4)) == 0
-    if sample.where(~held_out).select("label").distinct().count() < 2:
+    counted = saved(examples.groupBy(held_out.alias("held_out"), "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n")))
+    known = counted.where(~F.col("held_out"))
+    if known.select("label").distinct().count() < 2:
         return None
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.where(~held_out))
-    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=32, seed=11).fit(vectors)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=32, seed=11, weightCol="n").fit(vectors)
     trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)]
 
     def score(row: Column) -> Column:
@@ -155,9 +156,9 @@ def fit_choice(examples: DataFrame):
 
     # The lowest score from which on the held-out examples are personal often enough; below 0 the trees themselves say no.
     by_score = (
-        sample.where(held_out)
+        counted.where("held_out")
         .withColumn("score", F.round(score(F.struct(*FEATURES)), 3))
-        .groupBy("score").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("n"))
+        .groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n"))
         .orderBy(F.desc("score")).collect()
     )
     hits = n = 0
