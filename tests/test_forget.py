@@ -50,3 +50,26 @@ def test_fits_go_on_without_deleted_images(spark, request, out_dir, folder):
     assert stored and stored <= present
     for fit in {f for f, _ in want}:
         assert {r[0] for r in S.read_members(spark, f"{out_dir}/fits/{fit}").select("file_name").collect()} <= present
+
+
+def test_passes_do_not_grow_with_the_number_of_fits(spark, tables_dir, out_dir, monkeypatch):
+    """Copies of the stored fits under other names: as many rounds as before, and the same clusters for each copy."""
+    from pyspark.sql import functions as F
+
+    from visterm.operators import kmeans
+    from visterm.sources.tables import read_table, table_path
+
+    for name in ("image_files", "descriptors"):
+        read_table(spark, tables_dir, name).write.parquet(table_path(f"{out_dir}/tables", name))
+    copies = F.explode(F.array(*[F.concat("fit", F.lit(f" copy/{i}")) for i in range(4)]))
+    read_table(spark, tables_dir, "cluster_snapshots").withColumn("fit", copies).write.parquet(table_path(f"{out_dir}/tables", "cluster_snapshots"))
+    rounds, one_round = [], kmeans.lloyd_round
+    monkeypatch.setattr(kmeans, "lloyd_round", lambda *a, **kw: rounds.append(1) or one_round(*a, **kw))
+    got = forget_deleted_images(spark, f"{out_dir}/tables", f"{out_dir}/out").collect()
+    assert 0 < len(rounds) <= 10
+    clusters = {}
+    for r in got:
+        clusters.setdefault(r["fit"], []).append((r["cluster_id"], r["cluster_size"]))
+    assert len(clusters) >= 4 and len({tuple(sorted(c)) for f, c in clusters.items() if f.startswith(got[0]["fit"].split(" copy")[0])}) == 1
+    name = got[0]["fit"].replace("/", "%2F")
+    assert S.codebook_at(spark, f"{out_dir}/out/fits/{name}").count() > 0

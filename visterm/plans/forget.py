@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visterm.functions.vectors import iteration_number
 from visterm.operators.assign import collect_codebooks
 from visterm.operators.descriptors import explode_descriptors
-from visterm.operators.kmeans import fit_lloyd
+from visterm.operators.kmeans import fit_together
 from visterm.plans.common import descriptor_sets, output_dir
-from visterm.sources import snapshots as S
 from visterm.sources.tables import read_table
 
 
@@ -21,8 +17,8 @@ def forget_deleted_images(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Refit every stored fit without the images that are no longer in storage: ``fit, cluster_id, centroid, cluster_size``.
 
     Writes the descriptor table without deleted files (``descriptors/``) and
-    one fit with its member lists per stored fit (``fits/<name>/``), which
-    replaces all earlier iterations there.  A fit goes on from its last
+    all fits with their member lists (read as ``fits/<name>/``), which
+    replace all earlier iterations there.  A fit goes on from its last
     iteration's centroids, over the remaining images that were members then.
     Clusters left without points are dropped from the result, and so is a fit
     that none of its images is left of.
@@ -34,17 +30,12 @@ def forget_deleted_images(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     snapshots = read_table(spark, tables_dir, "cluster_snapshots").withColumn("iteration", iteration_number("iteration_dir"))
     last = snapshots.groupBy("fit").agg(F.max("iteration").alias("iteration"))
-    refitted = []
-    for fit, iteration in last.orderBy("fit").collect():
-        stored = snapshots.where((F.col("fit") == fit) & (F.col("iteration") == iteration))
-        book = collect_codebooks(spark, stored.select("cluster_id", "centroid")).get(None)
-        if book is None:
-            continue
-        members = stored.select(F.explode("images").alias("file_name")).distinct()
-        fit_dir = f"{base}/fits/{quote(fit, safe='')}"
-        _, rounds = fit_lloyd(spark, points.join(members, "file_name", "left_semi"), book, fit_dir, max_iter)
-        final = S.read_fit(spark, fit_dir).where((F.col("iteration") == len(rounds) - 1) & (F.col("cluster_size") > 0))
-        refitted.append(final.select(F.lit(fit).alias("fit"), "cluster_id", "centroid", "cluster_size"))
-    if not refitted:
-        return spark.createDataFrame([], "fit string, cluster_id bigint, centroid array<double>, cluster_size bigint")
-    return reduce(DataFrame.union, refitted)
+    stored = snapshots.join(last, ["fit", "iteration"])
+    books = collect_codebooks(spark, stored.select("fit", "cluster_id", "centroid"), by="fit")
+    members = stored.select(F.col("fit").alias("book"), F.explode("images").alias("file_name")).distinct()
+    refitted = fit_together(spark, points.join(members, "file_name"), books, f"{base}/fits", max_iter)
+    rows = [
+        (fit, int(i), [float(x) for x in centroid], int(n))
+        for fit, res in refitted.items() for i, centroid, n in zip(res.new.ids, res.new.centroids, res.sizes) if n
+    ]
+    return spark.createDataFrame(rows, "fit string, cluster_id bigint, centroid array<double>, cluster_size bigint")

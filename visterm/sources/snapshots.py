@@ -11,13 +11,16 @@ Layout of a fit folder::
 An iteration is written by one job that commits with a ``_SUCCESS`` marker,
 so it is complete exactly when its folder holds one.  A new fit at the same
 place gets a folder of its own and replaces all iterations of the earlier one
-by pointing ``_run`` to it.  Codebooks and reports never read member rows they
+by pointing ``_run`` to it.  Fits that were made together share one such folder,
+whose rows name their ``fit``; ``<folder>/<fit>`` then reads as a folder of that
+fit alone.  Codebooks and reports never read member rows they
 don't need.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +67,11 @@ def iteration_path(fit_dir: str, run_id: str, iteration: int) -> str:
 
 
 def write_iteration(fit_dir: str, iteration: int, run_id: str, centroids: DataFrame, members: DataFrame) -> None:
-    """Write one iteration's centroid rows and member rows ``cluster_id, file_name, n`` in one job."""
-    cents = centroids.select(*[F.col(f.name) for f in CENTROIDS_SCHEMA.fields], F.lit("centroids").alias("kind"))
+    """Write one iteration's centroid rows and member rows ``cluster_id, file_name, n``, maybe with ``fit``, in one job."""
+    fit = [c for c in centroids.columns if c == "fit"]
+    cents = centroids.select(*fit, *[F.col(f.name) for f in CENTROIDS_SCHEMA.fields], F.lit("centroids").alias("kind"))
     mems = members.select(
-        F.lit(iteration).cast("int").alias("iteration"), F.col("cluster_id").cast("long").alias("cluster_id"),
+        *fit, F.lit(iteration).cast("int").alias("iteration"), F.col("cluster_id").cast("long").alias("cluster_id"),
         "file_name", F.col("n").cast("long").alias("n"), F.lit("members").alias("kind"),
     )
     both = cents.unionByName(mems, allowMissingColumns=True)
@@ -84,15 +88,25 @@ def complete_iterations(spark: SparkSession, fit_dir: str, run_id: str, max_iter
     return committed
 
 
+def _place(spark: SparkSession, fit_dir: str) -> tuple[str, str | None, tuple[str, int] | None]:
+    """The folder that holds a fit, the fit's name if it shares that folder, and the current run there."""
+    parent, _, name = fit_dir.rstrip("/").rpartition("/")
+    shared = current_run(spark, parent) if parent else None
+    return (parent, unquote(name), shared) if shared else (fit_dir, None, current_run(spark, fit_dir))
+
+
 def _read(spark: SparkSession, fit_dir: str, kind: str, schema: T.StructType | str, iterations: list[int] | None = None) -> DataFrame:
     """Rows of one kind from the complete iterations of the current run, or from some of them."""
-    run = current_run(spark, fit_dir)
+    fit_dir, fit, run = _place(spark, fit_dir)
     complete = complete_iterations(spark, fit_dir, *run) if run else []
     wanted = complete if iterations is None else [t for t in iterations if t in complete]
     paths = [f"{iteration_path(fit_dir, run[0], t)}/kind={kind}" for t in wanted]
     # A fit of no points has no members.
     paths = [p for p in paths if exists(spark, p)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    none = spark.createDataFrame([], schema)
+    if fit is None or not paths:
+        return spark.read.schema(schema).parquet(*paths) if paths else none
+    return spark.read.parquet(*paths).where(F.col("fit") == fit).select(*none.columns)
 
 
 def read_fit(spark: SparkSession, fit_dir: str) -> DataFrame:
@@ -133,7 +147,10 @@ def write_snapshot_folder(snapshot: DataFrame, path: str, iteration: int) -> Non
 def codebook_at(spark: SparkSession, fit_dir: str, iteration: int | None = None) -> DataFrame:
     """``cluster_id, centroid`` of one iteration of a fit (the last complete one by default); nothing else is read."""
     if iteration is None:
-        run = current_run(spark, fit_dir)
-        complete = complete_iterations(spark, fit_dir, *run) if run else []
+        folder, fit, run = _place(spark, fit_dir)
+        complete = complete_iterations(spark, folder, *run) if run else []
         iteration = complete[-1] if complete else 0
+        if fit is not None:
+            # Of fits made together, some end earlier.
+            iteration = read_fit(spark, fit_dir).agg(F.max("iteration")).first()[0] or 0
     return _read(spark, fit_dir, "centroids", CENTROIDS_SCHEMA, [iteration]).select("cluster_id", "centroid")
