@@ -23,6 +23,12 @@ def test_jobs_match_sql(spark, request, folder):
     assert_matches_sql(similar.verify_similar_images(spark, tables), tables, similar.VERIFY_SIMILAR_IMAGES_SQL)
 
 
+@pytest.mark.parametrize("codebook", ["vw-k100"])
+def test_searches_store_no_pairs(spark, tables_dir, codebook):
+    plan = similar.tfidf_image_similarity(spark, tables_dir, codebook)._jdf.queryExecution().toString()
+    assert "Join" not in plan
+
+
 def test_common_words_are_split_and_most_pairs_never_met(spark, monkeypatch):
     """Made-up counts: a word that most images share, and rare words in groups of images."""
     monkeypatch.setattr(S, "PART_IMAGES", 50)
