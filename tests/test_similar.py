@@ -23,7 +23,7 @@ def test_jobs_match_sql(spark, request, folder):
     assert_matches_sql(similar.verify_similar_images(spark, tables), tables, similar.VERIFY_SIMILAR_IMAGES_SQL)
 
 
-@pytest.mark.parametrize("codebook", ["vw-k100"])
+@pytest.mark.parametrize("codebook", ["vw-k100", "vw-k3"])
 def test_searches_store_no_pairs(spark, tables_dir, codebook):
     plan = similar.tfidf_image_similarity(spark, tables_dir, codebook)._jdf.queryExecution().toString()
     assert "Join" not in plan
