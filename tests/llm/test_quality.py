@@ -50,6 +50,7 @@ def test_counts_and_verdicts(spark):
             assert q["kept"] == (q["n_symbols"] == 0)
     good = keep_good(df)
     assert good.columns == df.columns
+    assert good._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1  # every text is counted once
     assert {r["doc_id"] for r in good.collect()} == {i for i, q in got.items() if q["kept"]}
     assert rate_quality(df.limit(0)).count() == 0
 

@@ -92,6 +92,10 @@ def text_counts(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=list(COUNTS))
 
 
+# Spark evaluates a deterministic function again in every filter on its result, in a second Python worker for each task.
+text_counts = text_counts.asNondeterministic()
+
+
 def _rates(counts: str) -> dict[str, Column]:
     def per(part: str, whole: str) -> Column:
         return F.col(f"{counts}.{part}") / F.greatest(F.col(f"{counts}.{whole}"), F.lit(1))
