@@ -11,7 +11,7 @@ from conftest import data_root
 from oracle import assert_matches_sql, duck_rows
 from visterm.operators import matching
 from visterm.operators import similar as S
-from visterm.plans import similar
+from visterm.plans import similar, words
 
 
 @pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
@@ -29,6 +29,13 @@ def test_searches_store_no_pairs(spark, tables_dir, codebook):
     assert "Join" not in plan
 
 
+def test_points_and_images_are_shuffled_no_more_than_needed(spark, tables_dir):
+    plan = words.cluster_member_counts(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    rows, columns = S.grid_parts(spark, 0.5, 1.5)
+    assert rows * columns == spark.sparkContext.defaultParallelism
+
+
 def test_common_words_are_split_and_most_pairs_never_met(spark, monkeypatch):
     """Made-up counts: a word that most images share, and rare words in groups of images."""
     monkeypatch.setattr(S, "PART_IMAGES", 50)

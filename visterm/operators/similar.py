@@ -35,24 +35,35 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def word_weights(counts: DataFrame) -> DataFrame:
+def word_weights(counts: DataFrame, *by: str) -> DataFrame:
     """Unit vectors of images, as rows ``file_name, cluster_id, weight``, from counts ``n`` per file and word.
 
     A word counts for its points times ``ln(images / images with the word)``.
     Words that all images have weigh nothing, and an image with no others has no row.
+    Columns ``by`` separate several codebooks, which are weighed on their own.
     """
-    counts = _stored(counts, "word-counts")
-    images = counts.select("file_name").distinct().count()
-    rarity = counts.groupBy("cluster_id").agg(F.log(F.lit(images) / F.count(F.lit(1))).alias("idf"))
-    raw = counts.join(rarity, "cluster_id").where("idf > 0").select("file_name", "cluster_id", (F.col("n") * F.col("idf")).alias("raw"))
-    norms = raw.groupBy("file_name").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, "file_name").select("file_name", "cluster_id", (F.col("raw") / F.col("norm")).alias("weight"))
+    words = F.sort_array(F.collect_list(F.struct("cluster_id", "n"))).alias("words")
+    packed = _stored(counts.groupBy(*by, "file_name").agg(words), "word-counts")
+    images = packed.groupBy(*by).agg(F.count(F.lit(1)).alias("images"))
+    entries = packed.select(*by, "file_name", F.inline("words"))
+    held = entries.groupBy(*by, "cluster_id").agg(F.count(F.lit(1)).alias("held"))
+    # One row per visual word: no more than the codebook, which every task gets anyway.
+    rarity = (held.join(images, [*by]) if by else held.crossJoin(images)).select(*by, "cluster_id", F.log(F.col("images") / F.col("held")).alias("idf"))
+    raw = entries.join(F.broadcast(rarity), [*by, "cluster_id"]).where("idf > 0")
+    vectors = raw.groupBy(*by, "file_name").agg(F.sort_array(F.collect_list(F.struct("cluster_id", (F.col("n") * F.col("idf")).alias("raw")))).alias("e"))
+    norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda total, x: total + x["raw"] * x["raw"]))
+    return vectors.withColumn("norm", norm).select(*by, "file_name", "norm", F.inline("e")).select(
+        *by, "file_name", "cluster_id", (F.col("raw") / F.col("norm")).alias("weight")
+    )
+
 
+def grid_parts(spark: SparkSession, queries: float, images: float, grids: int = 1) -> tuple[int, int]:
+    """Parts of searched images and of candidates, from how many of each a task could hold; at least as many tasks in all ``grids`` as cores.
 
-def grid_parts(spark: SparkSession, queries: float, images: float) -> tuple[int, int]:
-    """Parts of searched images and of candidates, from how many of each a task could hold; at least as many tasks as cores."""
+    Every part of the searches is sent all images again, so there are no more parts than that takes.
+    """
     image_parts = max(1, ceil(images))
-    return max(1, ceil(queries), ceil(2 * spark.sparkContext.defaultParallelism / image_parts)), image_parts
+    return max(1, ceil(queries), ceil(spark.sparkContext.defaultParallelism / (image_parts * grids))), image_parts
 
 
 def in_grid(df: DataFrame, name: str, own: str, parts: int, other: str, others: int) -> DataFrame:
@@ -88,10 +99,10 @@ def _first_of_rows(row: np.ndarray, score: np.ndarray, image: np.ndarray, k: int
     return row[kept], score[kept], image[kept]
 
 
-def _best_of_part(k: int):
+def _best_of_part(k: int, by: tuple[str, ...] = ()):
     unit = 10**DIGITS
 
-    def best(queries: pa.Table, images: pa.Table) -> pa.Table:
+    def best(key: tuple[pa.Scalar, ...], queries: pa.Table, images: pa.Table) -> pa.Table:
         # In the order of names, an image met later only counts if it is more similar than the k-th so far.
         images = images.sort_by("file_name")
         asked, stored = _Vectors(queries), _Vectors(images)
@@ -123,33 +134,39 @@ def _best_of_part(k: int):
             found.append((held[0] + lo, held[1], held[2]))
         row, score, image = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
         return pa.table(
-            {"image_path": queries.column("image_path").take(pa.array(row)), "file_name": images.column("file_name").take(pa.array(image)), "similarity": score / unit}
+            {name: pa.repeat(value, len(row)) for name, value in zip(by, key)}
+            | {"image_path": queries.column("image_path").take(pa.array(row)), "file_name": images.column("file_name").take(pa.array(image)), "similarity": score / unit}
         )
 
     return best
 
 
-def most_similar(weights: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def most_similar(weights: DataFrame, queries: DataFrame, k: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` images most similar to each of ``queries`` (``file_name``): ``image_path, file_name, similarity, rank``.
 
     ``weights`` holds unit vectors as :func:`word_weights` returns them.  Equal
     similarities, rounded to six digits, are ranked by file name; images of
     similarity 0 are no candidates.  A query without weights has no result.
+    Images only meet where they agree in the columns ``by``, which the result has too.
     """
+    spark = weights.sparkSession
     entries = F.collect_list(F.struct("cluster_id", "weight"))
     vectors = _stored(
-        weights.groupBy("file_name").agg(entries.alias("e")).select("file_name", F.col("e.cluster_id").alias("words"), F.col("e.weight").alias("weights")),
+        weights.groupBy(*by, "file_name").agg(entries.alias("e")).select(*by, "file_name", F.col("e.cluster_id").alias("words"), F.col("e.weight").alias("weights")),
         "word-vectors",
     )
     asked = _stored(
         vectors.join(queries.select("file_name").distinct(), "file_name", "left_semi").withColumnRenamed("file_name", "image_path"), "searched-vectors"
     )
-    rows, columns = grid_parts(weights.sparkSession, asked.count() / PART_QUERIES, vectors.count() / PART_IMAGES)
-    cell = ["query_part", "image_part"]
-    searched = in_grid(asked, "image_path", "query_part", rows, "image_part", columns).repartition(4 * rows * columns, *cell)
-    dealt = in_grid(vectors, "file_name", "image_part", columns, "query_part", rows).repartition(4 * rows * columns, *cell)
+    searches, images = (df.groupBy(*by).count().agg(F.max("count"), F.count(F.lit(1))).first() for df in (asked, vectors))
+    books = max(1, images[1])
+    rows, columns = grid_parts(spark, (searches[0] or 0) / PART_QUERIES, (images[0] or 0) / PART_IMAGES, books)
+    cell, tasks = [*by, "query_part", "image_part"], 4 * rows * columns * books
+    searched = in_grid(asked, "image_path", "query_part", rows, "image_part", columns).repartition(tasks, *cell)
+    dealt = in_grid(vectors, "file_name", "image_part", columns, "query_part", rows).repartition(tasks, *cell)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.select(*by).schema]
     found = searched.groupBy(*cell).cogroup(dealt.groupBy(*cell)).applyInArrow(
-        _best_of_part(k), "image_path string, file_name string, similarity double"
+        _best_of_part(k, by), ", ".join([*fields, "image_path string, file_name string, similarity double"])
     )
-    best = Window.partitionBy("image_path").orderBy(F.desc("similarity"), "file_name")
+    best = Window.partitionBy(*by, "image_path").orderBy(F.desc("similarity"), "file_name")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -65,8 +65,21 @@ def cluster_sse(spark: SparkSession, tables_dir: str, codebook: str = "vw-k8") -
 
 def cluster_member_counts(spark: SparkSession, tables_dir: str, codebook: str = "vw-k100") -> DataFrame:
     """Inverted index: per visual word, the files whose descriptors fall into it, and how many."""
-    a, _ = assigned_points(spark, tables_dir, codebook)
-    return a.groupBy("cluster_id", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    return _member_counts(_assigned_rows(spark, tables_dir, codebook)[0])
+
+
+def codebook_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`cluster_member_counts` for every stored codebook, named in column ``codebook``, in one pass over the points."""
+    books = collect_codebooks(spark, read_table(spark, tables_dir, "visual_words"), by="codebook")
+    pts = explode_descriptors(named_descriptor_sets(read_table(spark, tables_dir, "descriptors")))
+    named = pts.withColumn("codebook", F.explode(F.lit(sorted(books)).cast("array<string>")))
+    return _member_counts(assign_points(spark, named, books, by="codebook"), "codebook")
+
+
+def _member_counts(assigned: DataFrame, *by: str) -> DataFrame:
+    """Points per word and file, and per ``by``.  All points of a file meet in one task, so dropping repeats and counting take one shuffle."""
+    met = assigned.select(*by, "file_name", "pos", "cluster_id").repartition("file_name")
+    return met.dropDuplicates([*by, "file_name", "pos"]).groupBy(*by, "cluster_id", "file_name").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lloyd_update_step(spark: SparkSession, tables_dir: str, codebook: str = "vw-k8") -> DataFrame:
