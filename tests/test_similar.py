@@ -29,6 +29,17 @@ def test_searches_store_no_pairs(spark, tables_dir, codebook):
     assert "Join" not in plan
 
 
+def test_all_codebooks_are_counted_in_one_pass(spark, tables_dir):
+    counts = words.codebook_member_counts(spark, tables_dir)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    got = defaultdict(set)
+    for r in counts.collect():
+        got[r["codebook"]].add((r["cluster_id"], r["file_name"], r["n"]))
+    assert len(got) > 1
+    for codebook, rows in got.items():
+        assert rows == {tuple(r) for r in words.cluster_member_counts(spark, tables_dir, codebook).collect()}
+
+
 def test_points_and_images_are_shuffled_no_more_than_needed(spark, tables_dir):
     plan = words.cluster_member_counts(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +12,7 @@ from visterm.operators.matching import rank_by_matches
 from visterm.operators.similar import most_similar, word_weights
 from visterm.plans.common import VALID_POINTS_SQL, output_dir, squared_distance_sql, valid_points
 from visterm.plans.history import facts
-from visterm.plans.words import cluster_member_counts
+from visterm.plans.words import cluster_member_counts, codebook_member_counts
 from visterm.sources.tables import read_table
 
 
@@ -31,18 +29,15 @@ def codebook_search_quality(spark: SparkSession, tables_dir: str, k: int = 10) -
     they are returned.
     """
     labels = facts(spark, tables_dir).groupBy("image_path").agg(F.collect_set("super_category").alias("labels"))
-    names = sorted(r[0] for r in read_table(spark, tables_dir, "visual_words").select("codebook").distinct().collect())
-    found = reduce(
-        DataFrame.union,
-        (tfidf_image_similarity(spark, tables_dir, name, k).select(F.lit(name).alias("codebook"), "image_path", "file_name") for name in names),
-    )
+    queries = read_table(spark, tables_dir, "search_requests").select(F.col("image_path").alias("file_name"))
+    found = most_similar(word_weights(codebook_member_counts(spark, tables_dir), "codebook"), queries, k, by=("codebook",))
     named = found.select("codebook", F.col("image_path").alias("query"), file_basename("image_path").alias("image_path"), file_basename("file_name").alias("other"))
     others = labels.toDF("other", "other_labels")
     judged = named.join(labels, "image_path").join(others, "other", "left")
     relevant = F.coalesce(F.arrays_overlap("labels", "other_labels"), F.lit(False)).cast("double")
     precision = judged.groupBy("codebook", "query").agg(F.avg(relevant).alias("precision"))
     scores = precision.groupBy("codebook").agg(F.count(F.lit(1)).alias("queries"), F.avg("precision").alias("mean_precision"))
-    books = spark.createDataFrame([(n,) for n in names], "codebook string")
+    books = read_table(spark, tables_dir, "visual_words").select("codebook").distinct()
     return books.join(scores, "codebook", "left").select("codebook", F.coalesce("queries", F.lit(0)).cast("long").alias("queries"), "mean_precision")
 
 
